@@ -1,0 +1,21 @@
+"""Broadcast hints that are only given after the side's size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only if it has at most this many rows. The department
+# tables hold a few hundred rows and do not grow with the facts; past the limit the join
+# falls back to a shuffle join chosen by the optimizer.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Return `df` with a broadcast hint if it has at most `max_rows` rows, else unchanged.
+
+    The check counts at most max_rows + 1 rows, so it costs one small job on the
+    dimension side and never touches the fact tables.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
