@@ -25,16 +25,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
+
+
+def _is_token(c: Column | str) -> Column:
+    """c IN (null tokens). A column name becomes one SQL expression, which is much cheaper
+    to build than nineteen literal columns."""
+    if isinstance(c, str):
+        quoted = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"{quoted} IN {_TOKENS_SQL}")
+    return c.isin(*NULL_TOKENS)
+
+
 def null_if_token(c: Column | str) -> Column:
     """Null when the value is null or exactly one of NULL_TOKENS; otherwise the value unchanged."""
-    c = _col(c)
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when(~_is_token(c), _col(c))
 
 
 def is_missing(c: Column | str) -> Column:
     """True when the raw value is null or a null token (no stripping first); never null."""
-    c = _col(c)
-    return c.isNull() | c.isin(*NULL_TOKENS)
+    return _col(c).isNull() | _is_token(c)
 
 
 def strip_ws(c: Column | str) -> Column:
