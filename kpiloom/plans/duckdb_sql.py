@@ -546,3 +546,26 @@ QUALITY_SUMMARY_SQL = _with(_summary_with_descriptions() + " ORDER BY dataset, a
 QUALITY_ISSUES_SQL = _with(
     _summary_with_descriptions() + " WHERE affected_rows > 0 ORDER BY dataset, affected_rows DESC, rule_name"
 )
+
+INCIDENT_QUALITY_COUNTS_SQL = _with(
+    " UNION ALL ".join(
+        f"SELECT 'incidents' AS dataset, '{_rule_name(name)}' AS rule_name, "
+        f"count(*) FILTER (WHERE {name}) AS affected_rows FROM incidents_flags"
+        for name, _ in _RULE_FLAG_SQL["incidents"]
+    )
+    + " ORDER BY dataset, affected_rows DESC, rule_name"
+)
+
+
+def _latest_sql(table: str, key: str, columns: str) -> str:
+    rest = [c.strip() for c in columns.split(",") if c.strip() not in (key, "exported_at")]
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in rest)
+    return _with(
+        f"""SELECT {columns} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY exported_at DESC NULLS LAST, {order}) AS rn
+  FROM {table}) WHERE rn = 1"""
+    )
+
+
+INCIDENT_LATEST_STATE_SQL = _latest_sql("clean_incidents", "incident_id", _CLEAN_COLUMNS["incidents"])
+FINDING_LATEST_STATE_SQL = _latest_sql("clean_findings", "finding_id", _CLEAN_COLUMNS["findings"])

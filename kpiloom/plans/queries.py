@@ -347,3 +347,88 @@ def approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_distinct_profile(_raw_tables(_chain(spark, base_dir)))
 
 
+
+
+# batch jobs, state and streams ----------------------------------------------------
+def _outputs(spark: SparkSession, job: str, base_dir: str):
+    from kpiloom.plans.batch import Outputs
+    from kpiloom.plans.locations import job_root
+
+    return Outputs(job_root(spark, job, base_dir))
+
+
+def security_kpi_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-to-end batch run; publishes every table and returns the KPI table."""
+    from kpiloom.plans import batch
+
+    return batch.security_kpi_batch(spark, base_dir, _outputs(spark, "published", base_dir))
+
+
+def data_quality_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaning and rule evaluation with written outputs; returns the rule counts."""
+    from kpiloom.plans import batch
+
+    return batch.data_quality_batch(spark, base_dir, _outputs(spark, "quality", base_dir))
+
+
+def management_reports_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight management reports over the published tables; returns the risk ranking."""
+    from kpiloom.plans import batch
+
+    return batch.management_reports_batch(spark, base_dir, _outputs(spark, "published", base_dir))
+
+
+def published_table_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad-hoc SQL over the published tables: exposure per region and quarter."""
+    from kpiloom.plans import batch
+
+    return batch.published_table_sql(spark, base_dir, _outputs(spark, "published", base_dir))
+
+
+def _state_query(dataset: str, key: str):
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        from kpiloom.operators.state import upsert_latest
+        from kpiloom.plans.locations import job_root
+
+        path = f"{job_root(spark, 'state', base_dir)}/{dataset}"
+        return upsert_latest(spark, path, _chain(spark, base_dir).clean(dataset), key)
+
+    return run
+
+
+def incident_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the cleaned incident export into the current-state table keyed by incident_id."""
+    return _state_query("incidents", "incident_id")(spark, base_dir)
+
+
+def finding_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the cleaned findings export into the current-state table keyed by finding_id."""
+    return _state_query("findings", "finding_id")(spark, base_dir)
+
+
+def _stream_query(job: str, raw_table: str):
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        from kpiloom.plans.locations import job_root
+        from kpiloom.streaming import streams
+
+        root = job_root(spark, f"stream_{job}", base_dir)
+        paths = streams.StreamPaths(checkpoint=f"{root}/checkpoint", result=f"{root}/result")
+        fn = getattr(streams, job)
+        return fn(spark, base_dir, base_dir, paths, file_glob=f"{raw_table}.parquet")
+
+    return run
+
+
+def incident_quality_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-rule incident violation counts kept current by a streaming query."""
+    return _stream_query("incident_quality_stream", "incidents")(spark, base_dir)
+
+
+def open_incidents_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open-incident counts per group kept current by a streaming query."""
+    return _stream_query("open_incidents_stream", "incidents")(spark, base_dir)
+
+
+def findings_kpi_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open-critical and high-risk finding counts per group kept current by a streaming query."""
+    return _stream_query("findings_kpi_stream", "findings")(spark, base_dir)
