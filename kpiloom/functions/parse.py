@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.text import _col, null_if_token, strip_ws
+from kpiloom.functions.text import _col, null_if_token_sql, quote, strip_sql, strip_ws
 
 # day.month.year with one- or two-digit day and month and a four-digit year.
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
@@ -64,6 +64,26 @@ def parse_whole(c: Column | str) -> Column:
     return _whole(parse_decimal(c))
 
 
+def _date_sql(expr: str) -> str:
+    return (
+        f"CASE WHEN {expr} RLIKE r'{DAY_FIRST_DATE_PATTERN}' "
+        f"THEN try_to_date({expr}, '{DAY_FIRST_DATE_FORMAT}') END"
+    )
+
+
+def _number_sql(expr: str) -> str:
+    dotted = f"translate({expr}, ',', '.')"
+    return f"CASE WHEN {dotted} RLIKE r'{DECIMAL_PATTERN}' THEN try_cast({dotted} AS DOUBLE) END"
+
+
+def _finite_sql(expr: str) -> str:
+    return f"CASE WHEN abs({expr}) < double('inf') THEN {expr} END"
+
+
+def _whole_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} = round({expr}, 0) AND abs({expr}) < {_MAX_WHOLE} THEN CAST({expr} AS BIGINT) END"
+
+
 def parse_columns(
     df: DataFrame,
     dates: Iterable[str] = (),
@@ -73,28 +93,29 @@ def parse_columns(
 ) -> DataFrame:
     """Parse text columns in place: null tokens, strip, then date / decimal / whole number.
 
-    Same results as the Column functions, written as three chained projections so each
-    strip and each regular expression runs once per value.
+    Same results as the Column functions, written as three chained projections of SQL
+    expressions: each strip and each regular expression runs once per value, and the
+    plan is built with one call per column instead of one per sub-expression.
     """
     dates, decimals, wholes = list(dates), list(decimals), list(wholes)
     typed = set(dates) | set(decimals) | set(wholes)
     cols = df.columns
 
-    def step(expr_for):
-        return [expr_for(c).alias(c) if c in typed else F.col(c) for c in cols]
+    def step(expr_for) -> list[str]:
+        return [f"{expr_for(quote(c), c)} AS {quote(c)}" if c in typed else quote(c) for c in cols]
 
-    def stripped(c: str) -> Column:
-        return strip_ws(null_if_token(c) if null_tokens else F.col(c))
+    def stripped(q: str, c: str) -> str:
+        return strip_sql(null_if_token_sql(q) if null_tokens else q)
 
-    def read(c: str) -> Column:
-        return _read_date(F.col(c)) if c in dates else _read_number(F.col(c))
+    def read(q: str, c: str) -> str:
+        return _date_sql(q) if c in dates else _number_sql(q)
 
-    def validate(c: str) -> Column:
+    def validate(q: str, c: str) -> str:
         if c in dates:
-            return F.col(c)
-        return _whole(F.col(c)) if c in wholes else _finite(F.col(c))
+            return q
+        return _whole_sql(q) if c in wholes else _finite_sql(q)
 
-    return df.select(*step(stripped)).select(*step(read)).select(*step(validate))
+    return df.selectExpr(*step(stripped)).selectExpr(*step(read)).selectExpr(*step(validate))
 
 
 def quarter_of(c: Column | str) -> Column:

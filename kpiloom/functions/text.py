@@ -18,14 +18,29 @@ WHITESPACE_CLASS = (
     r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+_TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
 _EDGE_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
+def quote(name: str) -> str:
+    """A column name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_if_token_sql(expr: str) -> str:
+    """SQL form of null_if_token for a SQL expression."""
+    return f"CASE WHEN {expr} IN {_TOKENS_SQL} THEN NULL ELSE {expr} END"
+
+
+def strip_sql(expr: str) -> str:
+    """SQL form of strip_ws (a raw string literal keeps the regex's backslashes)."""
+    return f"regexp_replace({expr}, r'{_EDGE_WS}', '')"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
 
 
 def _is_token(c: Column | str) -> Column:

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Return `df` with a broadcast hint if it has at most `max_rows` rows, else unchanged.
 
-    The check counts at most max_rows + 1 rows, so it costs one small job on the
-    dimension side and never touches the fact tables.
+    `bounded_by` is a table whose row count bounds df's (a dimension built by grouping
+    or filtering it); counting the raw table is cheaper than running df's own plan. The
+    check counts at most max_rows + 1 rows, so it costs one small job on the dimension
+    side and never touches the fact tables.
     """
-    rows = df.limit(max_rows + 1).count()
+    rows = (df if bounded_by is None else bounded_by).limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

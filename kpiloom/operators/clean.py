@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions import null_if_token, strip_ws
+from kpiloom.functions.text import null_if_token_sql, quote, strip_sql
 from kpiloom.functions.parse import parse_columns
 
 # How each fact column is typed; columns not listed keep their exported text.
@@ -83,36 +83,54 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     )
 
 
+def _alias_side(aliases: DataFrame) -> DataFrame:
+    return aliases.selectExpr("alias_name AS __alias", "canonical_name AS __canonical")
+
+
+_CANONICAL_SQL = "CASE WHEN __alias IS NOT NULL THEN __canonical ELSE __stripped END"
+
+
 def canonicalize_department(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace `column` by its canonical department: strip, then map an exact alias.
 
     `aliases` is the result of alias_lookup, ideally broadcast. Unknown values pass
     unchanged; null stays null.
     """
-    stripped = "__stripped_department"
-    lookup = aliases.select(
-        F.col("alias_name").alias("__alias"), F.col("canonical_name").alias("__canonical")
+    staged = df.selectExpr("*", f"{strip_sql(null_if_token_sql(quote(column)))} AS __stripped")
+    joined = staged.join(_alias_side(aliases), F.col("__stripped") == F.col("__alias"), "left")
+    return joined.selectExpr(
+        *[f"{_CANONICAL_SQL} AS {quote(c)}" if c == column else quote(c) for c in df.columns]
     )
-    joined = df.withColumn(stripped, strip_ws(null_if_token(column))).join(
-        lookup, F.col(stripped) == F.col("__alias"), "left"
-    )
-    canonical = F.when(F.col("__alias").isNotNull(), F.col("__canonical")).otherwise(F.col(stripped))
-    return joined.withColumn(column, canonical).drop(stripped, "__alias", "__canonical")
 
 
 def clean_values(raw: DataFrame, dataset: str, aliases: DataFrame) -> DataFrame:
-    """Every value cleaned and typed, before the final deduplication (one row per raw row)."""
-    df = canonicalize_department(normalize_headers(raw), "department", aliases)
-    text = [
-        c for c in CLEAN_COLUMNS[dataset]
-        if c not in ("department", "exported_at")
-        and c not in DATE_COLUMNS[dataset] + DECIMAL_COLUMNS[dataset] + WHOLE_COLUMNS[dataset]
-    ]
-    df = df.select(
-        *[null_if_token(c).alias(c) if c in text else F.col(c) for c in CLEAN_COLUMNS[dataset]]
+    """Every value cleaned and typed, before the final deduplication (one row per raw row).
+
+    Null tokens and the stripped department, the alias join, then token nulling,
+    stripping and parsing of the typed columns: projections and a broadcast join, all
+    inside one generated-code stage.
+    """
+    df = normalize_headers(raw)
+    columns = CLEAN_COLUMNS[dataset]
+    typed = DATE_COLUMNS[dataset] + DECIMAL_COLUMNS[dataset] + WHOLE_COLUMNS[dataset]
+
+    def first(c: str) -> str:
+        q = quote(c)
+        if c == "exported_at":
+            return q
+        if c == "department":
+            return f"{strip_sql(null_if_token_sql(q))} AS __stripped"
+        if c in typed:
+            return q
+        return f"{null_if_token_sql(q)} AS {q}"
+
+    staged = df.selectExpr(*[first(c) for c in columns])
+    joined = staged.join(_alias_side(aliases), F.col("__stripped") == F.col("__alias"), "left")
+    canonical = joined.selectExpr(
+        *[f"{_CANONICAL_SQL} AS department" if c == "department" else quote(c) for c in columns]
     )
     return parse_columns(
-        df,
+        canonical,
         dates=DATE_COLUMNS[dataset],
         decimals=DECIMAL_COLUMNS[dataset],
         wholes=WHOLE_COLUMNS[dataset],
@@ -130,8 +148,8 @@ def clean_fact(raw: DataFrame, dataset: str, aliases: DataFrame) -> DataFrame:
 
 def clean_departments_values(master: DataFrame, aliases: DataFrame) -> DataFrame:
     """Department master with null tokens nulled and names stripped and alias-mapped."""
-    df = normalize_headers(master).select(
-        *[null_if_token(c).alias(c) for c in ("department_key", "department_name", "business_unit", "region")]
+    df = normalize_headers(master).selectExpr(
+        *[f"{null_if_token_sql(quote(c))} AS {quote(c)}" for c in ("department_key", "department_name", "business_unit", "region")]
     )
     return canonicalize_department(df, "department_name", aliases).select(
         "department_key", "department_name", "business_unit", "region"

@@ -59,7 +59,8 @@ class KpiChain:
     @cached_property
     def aliases(self) -> DataFrame:
         """Alias lookup, broadcast when its size allows."""
-        return sized_broadcast(alias_lookup(self.raw("department_aliases")), self.max_broadcast_rows)
+        raw = self.raw("department_aliases")
+        return sized_broadcast(alias_lookup(raw), self.max_broadcast_rows, bounded_by=raw)
 
     @cached_property
     def clean_departments(self) -> DataFrame:
@@ -68,7 +69,10 @@ class KpiChain:
     @cached_property
     def dim(self) -> DataFrame:
         """Department dimension, broadcast when its size allows."""
-        return sized_broadcast(department_dim(self.clean_departments), self.max_broadcast_rows)
+        # The dimension has at most one row per master row.
+        return sized_broadcast(
+            department_dim(self.clean_departments), self.max_broadcast_rows, bounded_by=self.raw("department_master")
+        )
 
     # facts ------------------------------------------------------------------------
     def clean_values(self, dataset: str) -> DataFrame:

@@ -61,9 +61,10 @@ def _departments(spark: SparkSession, reference_dir: str) -> tuple[DataFrame, Da
     def path(t: str) -> str:
         return f"{reference_dir.rstrip('/')}/{t}.parquet"
 
-    aliases = sized_broadcast(alias_lookup(read_raw_table(spark, path("department_aliases"), "department_aliases")))
+    raw_aliases = read_raw_table(spark, path("department_aliases"), "department_aliases")
+    aliases = sized_broadcast(alias_lookup(raw_aliases), bounded_by=raw_aliases)
     master = read_raw_table(spark, path("department_master"), "department_master")
-    dim = sized_broadcast(department_dim(clean_departments(master, aliases)))
+    dim = sized_broadcast(department_dim(clean_departments(master, aliases)), bounded_by=master)
     return aliases, dim
 
 
