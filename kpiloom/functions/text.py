@@ -20,6 +20,10 @@ WHITESPACE_CLASS = (
 )
 _TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
 _EDGE_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters one by one, for a cheap test of the first and last character that
+# lets values without padding skip the regular expression.
+WHITESPACE_CHARS: tuple[str, ...] = tuple(chr(i) for i in range(0x3001) if chr(i).isspace())
+_WS_CHARS_SQL = "(" + ", ".join(f"'\\u{ord(ch):04x}'" for ch in WHITESPACE_CHARS) + ")"
 
 
 def quote(name: str) -> str:
@@ -34,7 +38,8 @@ def null_if_token_sql(expr: str) -> str:
 
 def strip_sql(expr: str) -> str:
     """SQL form of strip_ws (a raw string literal keeps the regex's backslashes)."""
-    return f"regexp_replace({expr}, r'{_EDGE_WS}', '')"
+    padded = f"substring({expr}, 1, 1) IN {_WS_CHARS_SQL} OR substring({expr}, -1, 1) IN {_WS_CHARS_SQL}"
+    return f"CASE WHEN {padded} THEN regexp_replace({expr}, r'{_EDGE_WS}', '') ELSE {expr} END"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,8 +68,13 @@ def is_missing(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace (Spark's trim only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode whitespace (Spark's trim only removes spaces).
+
+    Values whose first and last characters are not whitespace skip the regular expression.
+    """
+    c = _col(c)
+    padded = F.substring(c, 1, 1).isin(*WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(*WHITESPACE_CHARS)
+    return F.when(padded, F.regexp_replace(c, _EDGE_WS, "")).otherwise(c)
 
 
 def norm(c: Column | str) -> Column:
