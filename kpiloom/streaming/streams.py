@@ -57,9 +57,9 @@ def read_export_stream(
     return reader.parquet(landing_dir)
 
 
-def _departments(spark: SparkSession, reference_dir: str) -> tuple[DataFrame, DataFrame]:
+def _departments(spark: SparkSession, departments_dir: str) -> tuple[DataFrame, DataFrame]:
     def path(t: str) -> str:
-        return f"{reference_dir.rstrip('/')}/{t}.parquet"
+        return f"{departments_dir.rstrip('/')}/{t}.parquet"
 
     raw_aliases = read_raw_table(spark, path("department_aliases"), "department_aliases")
     aliases = sized_broadcast(alias_lookup(raw_aliases), bounded_by=raw_aliases)
@@ -107,17 +107,20 @@ def _result(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
 def incident_quality_stream(
     spark: SparkSession,
     landing_dir: str,
-    reference_dir: str,
+    departments_dir: str,
     paths: StreamPaths,
     file_glob: str | None = None,
     watermark: str = DEFAULT_WATERMARK,
 ) -> DataFrame:
     """Keep the five incident rule counts current; returns the counts after the stream drains.
 
+    `landing_dir` is the folder export files land in; `departments_dir` holds the static
+    department_master and department_aliases tables.
+
     One global aggregate of five conditional counts is the only state besides the
     bounded deduplication state.
     """
-    aliases, dim = _departments(spark, reference_dir)
+    aliases, dim = _departments(spark, departments_dir)
     raw = read_export_stream(spark, landing_dir, "incidents", file_glob)
     rows = deduplicated_stream(raw, "incidents", aliases, watermark)
     flagged = quality.with_rule_flags(features.enrich(rows, "incidents", dim), "incidents")
@@ -146,13 +149,13 @@ def incident_quality_stream(
 def open_incidents_stream(
     spark: SparkSession,
     landing_dir: str,
-    reference_dir: str,
+    departments_dir: str,
     paths: StreamPaths,
     file_glob: str | None = None,
     watermark: str = DEFAULT_WATERMARK,
 ) -> DataFrame:
     """Keep open-incident counts per department, business unit and quarter current."""
-    aliases, dim = _departments(spark, reference_dir)
+    aliases, dim = _departments(spark, departments_dir)
     raw = read_export_stream(spark, landing_dir, "incidents", file_glob)
     enriched = features.enrich(deduplicated_stream(raw, "incidents", aliases, watermark), "incidents", dim)
     counts = kpi.kpi_open_incidents(enriched)
@@ -163,13 +166,13 @@ def open_incidents_stream(
 def findings_kpi_stream(
     spark: SparkSession,
     landing_dir: str,
-    reference_dir: str,
+    departments_dir: str,
     paths: StreamPaths,
     file_glob: str | None = None,
     watermark: str = DEFAULT_WATERMARK,
 ) -> DataFrame:
     """Keep open-critical and high-risk finding counts per department and quarter current."""
-    aliases, dim = _departments(spark, reference_dir)
+    aliases, dim = _departments(spark, departments_dir)
     raw = read_export_stream(spark, landing_dir, "findings", file_glob)
     enriched = features.enrich(deduplicated_stream(raw, "findings", aliases, watermark), "findings", dim)
     counts = kpi.kpi_findings(enriched)
