@@ -71,8 +71,10 @@ def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (Spark's trim only removes spaces).
 
     Values whose first and last characters are not whitespace skip the regular expression.
+    A column name becomes one SQL expression, which is much cheaper to build.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(strip_sql(quote(c)))
     padded = F.substring(c, 1, 1).isin(*WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(*WHITESPACE_CHARS)
     return F.when(padded, F.regexp_replace(c, _EDGE_WS, "")).otherwise(c)
 
