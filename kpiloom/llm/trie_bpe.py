@@ -22,7 +22,7 @@ from kpiloom.llm.storage import documents
 from kpiloom.llm.word_pieces import WordCutter
 
 #: Words that one task remembers with their encodings, and words that go into one trie.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 TRIE_WORDS = 50_000
 NEVER = 1 << 60
 
@@ -78,11 +78,21 @@ class TrieEncoder:
         return self._fits[key]
 
     def _last(self, text: str, suffix: str, states: list) -> tuple[int, int]:
-        """The last token of text + suffix and where it starts; states[j] is that of text[:j]."""
-        for j in range(max(0, len(text) - self.longest), len(text)):
-            token = self.vocab.get(text[j:] + suffix)
-            if token is not None and (j == 0 or self._fit(states[j][0], token)):
-                return token, j
+        """The last token of text + suffix and where it starts; states[j] is that of text[:j].
+
+        Only one token fits, so the likely ones are tried first: the token before with one more
+        letter, and the letter alone.
+        """
+        vocab, fits, n = self.vocab, self._fits, len(text)
+        for places in ((states[-1][1], n - 1), range(max(0, n - self.longest), n - 1)):
+            for j in places:
+                token = vocab.get(text[j:] + suffix)
+                if token is not None:
+                    if j == 0:
+                        return token, j
+                    pair = (states[j][0], token)
+                    if fits[pair] if pair in fits else self._fit(*pair):
+                        return token, j
         raise ValueError(f"the vocabulary lacks the letters of {text!r}")
 
     def encode(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
@@ -147,16 +157,17 @@ def _coded_batches(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iter
     """For each batch its doc_id column and, text by text, the number of ids, the ids and the decoded text."""
     cutter, encoder = WordCutter(tokenizer_json), TrieEncoder(tokenizer_json)
     written = {t: text.encode() for text, t in encoder.vocab.items()} | {t: s.encode() for s, t in cutter.special.items()}
-    known = {s: (t,) for s, t in cutter.special.items()}
+    special = {s: (t,) for s, t in cutter.special.items()}
+    known = dict(special)
     ids_of: dict[bytes, bytes] = {}
     text_of: dict[bytes, bytes] = {}
 
     def learn(words: list[bytes]) -> None:
         pieces = {w: cutter.pieces(w) for w in words}
-        codes = encoder.encode({p for ps in pieces.values() for p in ps} - known.keys()) | known
+        known.update(encoder.encode({p for ps in pieces.values() for p in ps} - known.keys()))
         for w, ps in pieces.items():
-            ids = [t for p in ps for t in codes[p]]
-            ids_of[w] = b" ".join(b"%d" % t for t in ids)
+            ids = [t for p in ps for t in known[p]]
+            ids_of[w] = b" ".join([b"%d" % t for t in ids])
             text_of[w] = b" ".join([written[t] for t in ids])
 
     def coded(texts: Iterable[bytes | None]) -> Iterator[tuple]:
@@ -169,7 +180,8 @@ def _coded_batches(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iter
         for start in range(0, len(batch), 1000):
             part = batch.iloc[start : start + 1000]
             if len(ids_of) > REMEMBERED_WORDS:
-                ids_of.clear(), text_of.clear()
+                ids_of.clear(), text_of.clear(), known.clear()
+                known.update(special)
             new: set[bytes] = set()
             for text in part["text"]:
                 new.update(cutter.words(text or b""))
