@@ -27,7 +27,7 @@ END = b"\n"
 #: The commonest words are looked up in memory; all others are joined.
 COMMON_WORDS = 1 << 17
 #: Byte transitions that are held in memory at a time. More of them take more passes over the words.
-HELD_TRANSITIONS = 4_000_000
+HELD_TRANSITIONS = 1_000_000
 #: Added to each word's count in the base score.
 SMOOTHING = 0.1
 #: Distinct words that a task counts before it hands them on.
@@ -170,8 +170,9 @@ def score_words(words: DataFrame, model: DataFrame) -> DataFrame:
     slices = model.count() // HELD_TRANSITIONS + 1
     words = words.withColumn("log10p", F.lit(0.0))
     for k in range(slices):
-        held = model.where(F.pmod(F.xxhash64("key"), F.lit(slices)) == k).toPandas().sort_values("key")
+        held = model.where(F.pmod(F.xxhash64("key"), F.lit(slices)) == k).toArrow().sort_by("key")
         known = words.sparkSession.sparkContext.broadcast((held["key"].to_numpy(), held["log10p"].to_numpy()))
+        del held
 
         def run(batches: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
             keys, values = known.value
@@ -183,7 +184,7 @@ def score_words(words: DataFrame, model: DataFrame) -> DataFrame:
                     batch["log10p"] += np.bincount(owner, found, len(batch))
                 yield batch
 
-        words = words.mapInPandas(run, "word binary, n long, log10p double")
+        words = stored(words.mapInPandas(run, "word binary, n long, log10p double"), "word-scores")
     return words
 
 
@@ -202,9 +203,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # As many words are held to be new as were distinct in training; the tree spreads them over all words.
     whole_word = F.log10((F.col("n") + n_distinct * F.pow(F.lit(10.0), "log10p")) / (n_train + n_distinct)) if n_train else F.col("log10p")
     words = stored(score_words(counted, model).withColumns({"base": base, "log10p": whole_word}), "word-scores")
-    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     common = docs.sparkSession.sparkContext.broadcast((
-        {w: k for k, w in enumerate(top["word"])}, np.array([top["base"], top["log10p"], top["n"] > 0], dtype=float).T,
+        {w: k for k, w in enumerate(top["word"].to_pylist())},
+        np.stack([top["base"].to_numpy(), top["log10p"].to_numpy(), top["n"].to_numpy() > 0], axis=1),
     ))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
