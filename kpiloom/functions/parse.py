@@ -23,8 +23,6 @@ DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 DAY_FIRST_DATE_FORMAT = "d.M.yyyy"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Largest magnitude that still converts to a 64-bit count.
-_MAX_WHOLE = 9.2e18
 _INF = float("inf")
 
 
@@ -41,8 +39,10 @@ def _finite(number: Column) -> Column:
     return F.when(F.abs(number) < F.lit(_INF), number)
 
 
-def _whole(number: Column) -> Column:
-    return F.when((number == F.round(number, 0)) & (F.abs(number) < F.lit(_MAX_WHOLE)), number.cast("bigint"))
+def _whole(text: Column) -> Column:
+    """The double tells tiny fractions from none, the decimal keeps all digits of large counts."""
+    number, exact = text.try_cast("double"), text.try_cast("decimal(38,18)")
+    return F.when((number == F.round(number, 0)) & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
 def parse_day_first_date(c: Column | str) -> Column:
@@ -61,7 +61,8 @@ def parse_decimal(c: Column | str) -> Column:
 
 def parse_whole(c: Column | str) -> Column:
     """parse_decimal, and the number must be whole: '120,0' is 120, '1,250' is null."""
-    return _whole(parse_decimal(c))
+    dotted = F.translate(strip_ws(_col(c)), ",", ".")
+    return _whole(F.when(dotted.rlike(DECIMAL_PATTERN), dotted))
 
 
 def _date_sql(expr: str) -> str:
@@ -71,9 +72,13 @@ def _date_sql(expr: str) -> str:
     )
 
 
-def _number_sql(expr: str) -> str:
+def _number_text_sql(expr: str) -> str:
     dotted = f"translate({expr}, ',', '.')"
-    return f"CASE WHEN {dotted} RLIKE r'{DECIMAL_PATTERN}' THEN try_cast({dotted} AS DOUBLE) END"
+    return f"CASE WHEN {dotted} RLIKE r'{DECIMAL_PATTERN}' THEN {dotted} END"
+
+
+def _number_sql(expr: str) -> str:
+    return f"try_cast({_number_text_sql(expr)} AS DOUBLE)"
 
 
 def _finite_sql(expr: str) -> str:
@@ -81,7 +86,8 @@ def _finite_sql(expr: str) -> str:
 
 
 def _whole_sql(expr: str) -> str:
-    return f"CASE WHEN {expr} = round({expr}, 0) AND abs({expr}) < {_MAX_WHOLE} THEN CAST({expr} AS BIGINT) END"
+    number, exact = f"try_cast({expr} AS DOUBLE)", f"try_cast({expr} AS DECIMAL(38,18))"
+    return f"CASE WHEN {number} = round({number}, 0) AND {exact} = floor({exact}) THEN try_cast({exact} AS BIGINT) END"
 
 
 def parse_columns(
@@ -108,6 +114,8 @@ def parse_columns(
         return strip_sql(null_if_token_sql(q) if null_tokens else q)
 
     def read(q: str, c: str) -> str:
+        if c in wholes:
+            return _number_text_sql(q)
         return _date_sql(q) if c in dates else _number_sql(q)
 
     def validate(q: str, c: str) -> str:

@@ -165,6 +165,11 @@ def with_rule_flags(enriched: DataFrame, dataset: str, rules: Sequence[Rule] = R
     return enriched.select("*", *[r.hit().alias(r.query_name) for r in rules_for(dataset, rules)])
 
 
+def breaks_any_rule(dataset: str, rules: Sequence[Rule] = RULES) -> Column:
+    """Whether a flagged row breaks at least one rule of `dataset`."""
+    return reduce(Column.__or__, [F.col(r.query_name) for r in rules_for(dataset, rules)])
+
+
 def rule_violations(flagged: DataFrame, rule: Rule) -> DataFrame:
     """The violating rows of one rule with its evidence columns."""
     return flagged.where(F.col(rule.query_name)).select(*rule.evidence)

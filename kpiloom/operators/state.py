@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SNAPSHOT_COLUMN = "snapshot"
+SNAPSHOT = "snapshot"
 
 
 def latest_versions(df: DataFrame, key: str | Sequence[str], version_col: str = "exported_at") -> DataFrame:
@@ -42,17 +42,16 @@ def merge_latest(
 def read_state(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The newest complete snapshot of a state table and its number (None, 0 if empty).
 
-    Snapshots are partitions `snapshot=<n>` of one Parquet dataset. A snapshot appears
-    only when its write job commits, so a reader never sees a partial one.
+    A log beside the snapshots names each one after its files are all written, so what a
+    stopped merge left behind is never read.
     """
     try:
-        stored = spark.read.parquet(path)
+        newest = spark.read.schema("snapshot bigint").parquet(f"{path}/complete").agg(F.max("snapshot")).first()[0]
     except AnalysisException:
         return None, 0
-    newest = stored.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     if newest is None:
         return None, 0
-    return stored.where(F.col(SNAPSHOT_COLUMN) == F.lit(newest)).drop(SNAPSHOT_COLUMN), int(newest)
+    return spark.read.parquet(f"{path}/{SNAPSHOT}-{newest}"), int(newest)
 
 
 def upsert_latest(
@@ -64,17 +63,13 @@ def upsert_latest(
 ) -> DataFrame:
     """Merge `updates` into the state table at `path` and return the new current state.
 
-    The merged state is appended as the next snapshot; earlier snapshots stay readable
-    until the table's owner expires them, so a failed merge leaves the previous state
-    current.
+    The merged state is written as the next snapshot; earlier ones stay readable until the
+    table's owner expires them, so a failed merge leaves the previous state current, and the
+    next merge overwrites its remains. `updates` need not be deduplicated.
     """
     state, number = read_state(spark, path)
     merged = merge_latest(state, updates, key, version_col)
-    (
-        merged.withColumn(SNAPSHOT_COLUMN, F.lit(number + 1))
-        .write.mode("append")
-        .partitionBy(SNAPSHOT_COLUMN)
-        .parquet(path)
-    )
+    merged.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT}-{number + 1}")
+    spark.range(1).select(F.lit(number + 1).cast("bigint").alias("snapshot")).write.mode("append").parquet(f"{path}/complete")
     current, _ = read_state(spark, path)
     return current

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.operators import features, kpi, quality, reports
-from kpiloom.operators.broadcast import sized_broadcast
 from kpiloom.operators.departments import assert_many_to_one, department_dim
 from kpiloom.plans.chain import DATASETS, KpiChain
 from kpiloom.sources.sinks import publish_table, table_query, write_csv, write_parquet
@@ -83,13 +82,6 @@ def _stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) -> Data
     return df.sparkSession.read.parquet(out.data(name))
 
 
-def ensure_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Register a published table from its location if this session does not know it yet."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet")
-    return spark.table(name)
-
-
 def _clean_stage(chain: KpiChain, out: Outputs) -> tuple[dict[str, DataFrame], DataFrame]:
     clean = {d: _stage(chain.clean(d), out, f"clean_{d}") for d in DATASETS}
     departments = _stage(chain.clean_departments, out, "clean_departments")
@@ -116,12 +108,12 @@ def security_kpi_batch(
     Outputs: the five cleaned tables, the quality summary and details, the department
     dimension, the four enriched facts and the KPI table (tables and CSV files).
     """
+    _mark_run(spark, out, complete=False)
     chain = KpiChain(spark, raw_dir, as_of=as_of)
     clean, departments = _clean_stage(chain, out)
 
     dim = _publish(department_dim(departments), out, "department_dim")
     assert_many_to_one(dim)
-    dim = sized_broadcast(dim)
 
     enriched = {}
     for d in DATASETS:
@@ -131,6 +123,7 @@ def security_kpi_batch(
     _quality_outputs(_flagged(enriched), out)
     summary = kpi.kpi_summary(enriched["incidents"], enriched["findings"], enriched["awareness"], enriched["patch"])
     published = _publish(summary, out, "kpi_summary", as_file=True)
+    _mark_run(spark, out, complete=True)
     return published.orderBy(*kpi.kpi_order())
 
 
@@ -142,25 +135,28 @@ def data_quality_batch(spark: SparkSession, raw_dir: str, out: Outputs) -> DataF
     """
     chain = KpiChain(spark, raw_dir)
     clean, departments = _clean_stage(chain, out)
-    dim = sized_broadcast(department_dim(departments))
+    dim = department_dim(departments)
     enriched = {d: features.enrich(clean[d], d, dim) for d in DATASETS}
     summary = _quality_outputs(_flagged(enriched), out)
     return summary.select("dataset", "rule_name", "affected_rows").orderBy(*quality.summary_order())
 
 
 def _published(spark: SparkSession, out: Outputs, name: str) -> DataFrame:
-    return ensure_table(spark, out.table(name), out.location(name))
+    return spark.read.parquet(out.location(name))
 
 
 def is_published(spark: SparkSession, out: Outputs) -> bool:
-    """True when a complete KPI table exists under `out` (its write job committed)."""
+    """True when the last run under `out` wrote all of its tables."""
     try:
-        spark.read.parquet(out.location("kpi_summary")).limit(1).collect()
-        return True
+        return spark.read.parquet(out.data("run_state")).first()["complete"]
     except AnalysisException:
         return False
 
 
+def _mark_run(spark: SparkSession, out: Outputs, complete: bool) -> None:
+    write_parquet(spark.range(1).select(F.lit(complete).alias("complete")), out.data("run_state"))
+
+
 def management_reports_batch(
     spark: SparkSession,
     raw_dir: str,
@@ -208,7 +204,7 @@ SELECT d.region,
        SUM(COALESCE(k.high_risk_findings, 0)) AS high_risk_findings,
        ROUND(AVG(k.avg_compliance_rate) * 100.0D, 1) AS avg_compliance_rate_pct
 FROM kpi_summary k
-JOIN department_dim d ON k.department = d.department_name
+LEFT JOIN department_dim d ON k.department = d.department_name
 GROUP BY d.region, k.quarter
 ORDER BY d.region ASC NULLS FIRST, k.quarter ASC NULLS FIRST
 """

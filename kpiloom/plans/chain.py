@@ -2,8 +2,8 @@
 
 A KpiChain holds the DataFrames of one run: raw reads, cleaned facts, the department
 dimension, enriched facts, rule flags and KPIs. Each is built once per chain and only
-planned, never collected; the two small department tables get size-checked broadcast
-hints, so joining them to the facts never shuffles fact rows.
+planned, never collected. The two department tables are small files, which the optimizer
+broadcasts by their measured size, so joining them to the facts never shuffles fact rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.operators import features, kpi, quality, reports
-from kpiloom.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, sized_broadcast
 from kpiloom.operators.clean import RAW_TABLE, alias_lookup, clean_departments, clean_fact, clean_values
 from kpiloom.operators.departments import department_dim
 from kpiloom.sources.raw import read_raw_table
@@ -36,19 +35,22 @@ class KpiChain:
         spark: SparkSession,
         base_dir: str,
         as_of: dt.date = features.DEFAULT_AS_OF,
-        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
         weights: reports.ScoreWeights = reports.DEFAULT_WEIGHTS,
     ) -> None:
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
-        self.max_broadcast_rows = max_broadcast_rows
         self.weights = weights
         self._clean: dict[str, DataFrame] = {}
         self._enriched: dict[str, DataFrame] = {}
         self._flagged: dict[str, DataFrame] = {}
+        self._violating: dict[str, DataFrame] = {}
 
     # raw inputs -------------------------------------------------------------------
+    def as_exported(self, table: str) -> DataFrame:
+        """A raw table with the headers and types of its file."""
+        return self.spark.read.parquet(table_path(self.base_dir, table))
+
     def raw(self, table: str) -> DataFrame:
         return read_raw_table(self.spark, table_path(self.base_dir, table), table)
 
@@ -58,9 +60,7 @@ class KpiChain:
     # departments ------------------------------------------------------------------
     @cached_property
     def aliases(self) -> DataFrame:
-        """Alias lookup, broadcast when its size allows."""
-        raw = self.raw("department_aliases")
-        return sized_broadcast(alias_lookup(raw), self.max_broadcast_rows, bounded_by=raw)
+        return alias_lookup(self.raw("department_aliases"))
 
     @cached_property
     def clean_departments(self) -> DataFrame:
@@ -68,11 +68,7 @@ class KpiChain:
 
     @cached_property
     def dim(self) -> DataFrame:
-        """Department dimension, broadcast when its size allows."""
-        # The dimension has at most one row per master row.
-        return sized_broadcast(
-            department_dim(self.clean_departments), self.max_broadcast_rows, bounded_by=self.raw("department_master")
-        )
+        return department_dim(self.clean_departments)
 
     # facts ------------------------------------------------------------------------
     def clean_values(self, dataset: str) -> DataFrame:
@@ -96,8 +92,21 @@ class KpiChain:
             self._flagged[dataset] = quality.with_rule_flags(self.enriched(dataset), dataset)
         return self._flagged[dataset]
 
-    def all_flagged(self) -> dict[str, DataFrame]:
-        return {d: self.flagged(d) for d in DATASETS}
+    def violating(self, dataset: str) -> DataFrame:
+        """The distinct enriched rows that break at least one rule, with their flags.
+
+        A flag depends only on the row and the dimension, so rows are judged before they are
+        deduplicated and only the few that break a rule are shuffled.
+        """
+        if dataset not in self._violating:
+            params = {"as_of": self.as_of} if dataset == "findings" else {}
+            rows = features.enrich(self.clean_values(dataset), dataset, self.dim, **params)
+            flagged = quality.with_rule_flags(rows, dataset)
+            self._violating[dataset] = flagged.where(quality.breaks_any_rule(dataset)).dropDuplicates()
+        return self._violating[dataset]
+
+    def all_violating(self) -> dict[str, DataFrame]:
+        return {d: self.violating(d) for d in DATASETS}
 
     # KPIs and reports -------------------------------------------------------------
     @cached_property
@@ -111,8 +120,8 @@ class KpiChain:
 
     @cached_property
     def quality_summary(self) -> DataFrame:
-        return quality.quality_summary(self.all_flagged())
+        return quality.quality_summary(self.all_violating())
 
     @cached_property
     def quality_details(self) -> DataFrame:
-        return quality.quality_details(self.all_flagged())
+        return quality.quality_details(self.all_violating())

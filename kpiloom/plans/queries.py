@@ -81,7 +81,8 @@ def coercion_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def header_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw and normalised header of every column of the five raw tables."""
-    return profile.header_normalization(spark, _raw_tables(_chain(spark, base_dir)))
+    chain = _chain(spark, base_dir)
+    return profile.header_normalization(spark, {t: chain.as_exported(t) for t in PROFILED_RAW})
 
 
 # enrichment -------------------------------------------------------------------------
@@ -243,7 +244,7 @@ def patch_rule_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def violations_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violating rows per rule, department and business unit."""
     chain = _chain(spark, base_dir)
-    parts = [quality.violations_by_department(chain.flagged(d), d) for d in DATASETS]
+    parts = [quality.violations_by_department(chain.violating(d), d) for d in DATASETS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -254,7 +255,7 @@ def orphan_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department values the dimension does not know, with their cleaned row counts."""
     chain = _chain(spark, base_dir)
     orphans = {
-        d: quality.rule_violations(chain.flagged(d), quality.RULES_BY_QUERY[f"{d}_not_in_master"])
+        d: quality.rule_violations(chain.violating(d), quality.RULES_BY_QUERY[f"{d}_not_in_master"])
         for d in DATASETS
     }
     return departments.orphan_departments(orphans)
@@ -263,7 +264,7 @@ def orphan_departments(spark: SparkSession, base_dir: str) -> DataFrame:
 def _rule_query(rule_name: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         rule = quality.RULES_BY_QUERY[rule_name]
-        return quality.rule_violations(_chain(spark, base_dir).flagged(rule.dataset), rule)
+        return quality.rule_violations(_chain(spark, base_dir).violating(rule.dataset), rule)
 
     run.__name__ = rule_name
     run.__doc__ = f"Violating rows of the rule {rule_name} with its evidence columns."
@@ -391,7 +392,7 @@ def _state_query(dataset: str, key: str):
         from kpiloom.plans.locations import job_root
 
         path = f"{job_root(spark, 'state', base_dir)}/{dataset}"
-        return upsert_latest(spark, path, _chain(spark, base_dir).clean(dataset), key)
+        return upsert_latest(spark, path, _chain(spark, base_dir).clean_values(dataset), key)
 
     return run
 

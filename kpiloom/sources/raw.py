@@ -7,6 +7,7 @@ column types never depend on the data in a given export.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 
@@ -39,8 +40,28 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 
 def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw export stored as Parquet under its declared text schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    """Read one raw export stored as Parquet, its columns found by their normalised headers.
+
+    ' Created Date' in the file is created_date here. Business fields are read as text, whatever
+    the file holds. Raises if a declared column is missing.
+    """
+    return _declared_columns(spark.read.parquet(path), table, path)
+
+
+def _declared_columns(raw: DataFrame, table: str, path: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    from kpiloom.operators.clean import clean_header
+
+    found: dict[str, int] = {}
+    for position, name in enumerate(raw.columns):
+        found.setdefault(clean_header(name), position)
+    fields = RAW_SCHEMAS[table].fields
+    missing = [f.name for f in fields if f.name not in found and f.name not in optional]
+    if missing:
+        raise ValueError(f"{table}: columns missing from {path}: {missing}")
+    raw = raw.toDF(*[f"c{k}" for k in range(len(raw.columns))])
+    return raw.select(*[
+        (F.col(f"c{found[f.name]}") if f.name in found else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields
+    ])
 
 
 def read_raw_csv(
@@ -48,14 +69,10 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read one raw export stored as delimited text with a header line.
 
-    Every field is read as text. Headers are normalised (see normalize_headers) and
-    matched by name to the declared schema, so column order and header spelling in the
-    file do not matter. `mode="FAILFAST"` rejects lines with the wrong number of fields.
+    Every field is read as text. Headers are normalised and matched by name to the declared
+    schema, so column order and header spelling in the file do not matter; exported_at may be
+    missing and is null then. `mode="FAILFAST"` rejects lines with the wrong number of fields.
     """
-    from pyspark.sql import functions as F
-
-    from kpiloom.operators.clean import normalize_headers
-
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -64,9 +81,4 @@ def read_raw_csv(
         .option("inferSchema", False)
         .csv(path)
     )
-    raw = normalize_headers(raw)
-    schema = RAW_SCHEMAS[table]
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{table}: columns missing from {path}: {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _declared_columns(raw, table, path, optional=("exported_at",))

@@ -39,6 +39,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def publish_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Create or replace a catalog table stored at `path` and return a reader of it.
 
+    The reader goes by the path: another run may publish its own table under the same name.
     The table is external (it has an explicit location), so a later session can publish
     it again without a LOCATION_ALREADY_EXISTS failure.
     """
@@ -47,12 +48,16 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: tuple[str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def table_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run SQL over published tables, registering any given DataFrames as temp views first."""
-    for name, df in (tables or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run SQL in which the given names stand for the given DataFrames, for this statement only."""
+    try:
+        for name, df in (tables or {}).items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        for name in tables or {}:
+            spark.catalog.dropTempView(name)

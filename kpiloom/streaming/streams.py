@@ -1,37 +1,35 @@
 """Continuous versions of the incident quality check and the incident and finding KPIs.
 
-Raw export files are read as an unbounded file stream. Each micro-batch is cleaned with
-the same expressions as the batch job; exact repeats are removed with a deduplication
-whose state is bounded by a watermark on exported_at (repeats of a row carry the same
-exported_at, so they meet inside the watermark even when far apart in the files); the
-department tables are static and joined with a size-checked broadcast. Aggregates are
-kept in state per group and written in complete mode by foreachBatch, which replaces the
-result table on every batch, so the table always equals the batch answer over the rows
-seen so far. Progress and state live in the checkpoint, so a restarted query resumes
-where it stopped without losing or double counting rows.
+Raw export files are read as an unbounded file stream and cleaned with the same expressions
+as the batch job. Each micro-batch keeps the rows that it counted and its counts, under its
+own number. A row that comes again, however late, is found among the rows kept for its export
+day (equal rows share exported_at) and not counted twice. A batch that is replayed after a
+stop ignores and replaces what it wrote before, so the sum over all batches always equals the
+batch answer over the rows seen so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.operators import features, kpi, quality
-from kpiloom.operators.broadcast import sized_broadcast
 from kpiloom.operators.clean import alias_lookup, clean_departments, clean_values
 from kpiloom.operators.departments import department_dim
 from kpiloom.sources.raw import RAW_SCHEMAS, read_raw_table
 
-DEFAULT_WATERMARK = "1 day"
+
+GROUP_COLUMNS = "department string, business_unit string, quarter string"
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint and its result table."""
+    """Where a streaming job keeps its checkpoint and the rows and counts of its batches."""
 
     checkpoint: str
     result: str
@@ -58,36 +56,56 @@ def read_export_stream(
 
 
 def _departments(spark: SparkSession, departments_dir: str) -> tuple[DataFrame, DataFrame]:
-    def path(t: str) -> str:
-        return f"{departments_dir.rstrip('/')}/{t}.parquet"
+    def raw(t: str) -> DataFrame:
+        return read_raw_table(spark, f"{departments_dir.rstrip('/')}/{t}.parquet", t)
 
-    raw_aliases = read_raw_table(spark, path("department_aliases"), "department_aliases")
-    aliases = sized_broadcast(alias_lookup(raw_aliases), bounded_by=raw_aliases)
-    master = read_raw_table(spark, path("department_master"), "department_master")
-    dim = sized_broadcast(department_dim(clean_departments(master, aliases)), bounded_by=master)
-    return aliases, dim
+    aliases = alias_lookup(raw("department_aliases"))
+    return aliases, department_dim(clean_departments(raw("department_master"), aliases))
 
 
-def deduplicated_stream(
-    raw_stream: DataFrame, dataset: str, aliases: DataFrame, watermark: str = DEFAULT_WATERMARK
-) -> DataFrame:
-    """Cleaned rows of a raw stream with exact repeats (after cleaning) kept once."""
-    cleaned = clean_values(raw_stream, dataset, aliases)
-    return cleaned.withWatermark("exported_at", watermark).dropDuplicates()
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote under `path`; None before the first."""
+    try:
+        return spark.read.schema(f"{schema}, batch bigint").parquet(path).where(F.col("batch") < batch_id).drop("batch")
+    except AnalysisException:
+        return None
+
+
+def _unseen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The distinct rows that `seen` lacks; only the export days that the rows touch are compared."""
+    rows = rows.dropDuplicates()
+    if seen is None:
+        return rows
+    days = [r[0] for r in rows.select(F.to_date("exported_at")).distinct().collect()]
+    day = F.to_date(F.col("exported_at"))
+    touched = seen.where(day.isin([d for d in days if d is not None]) | (day.isNull() if None in days else F.lit(False)))
+    old, new = touched.alias("old"), rows.alias("new")
+    same = reduce(Column.__and__, [F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`")) for c in rows.columns])
+    return new.join(old, same, "left_anti")
 
 
 def _run(
-    aggregated: DataFrame,
+    raw_stream: DataFrame,
     paths: StreamPaths,
-    finish: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
+    counts: Callable[[DataFrame], DataFrame],
+    matters: Column,
     query_name: str,
 ) -> None:
+    """Counts each row once. Only rows that satisfy `matters` can add to a count, so only they are kept."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(paths.result)
+        spark = batch.sparkSession
+        rows = prepare(batch)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        fresh = _unseen(rows.where(matters), _earlier(spark, f"{paths.result}/rows", schema, batch_id))
+        kept = f"{paths.result}/rows/batch={batch_id}"
+        fresh.write.mode("overwrite").parquet(kept)
+        counted = spark.read.schema(schema).parquet(kept).unionByName(rows.where(~matters))
+        counts(counted).write.mode("overwrite").parquet(f"{paths.result}/counts/batch={batch_id}")
 
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        raw_stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", paths.checkpoint)
         .queryName(query_name)
         .trigger(availableNow=True)
@@ -96,90 +114,62 @@ def _run(
     query.awaitTermination()
 
 
-def _result(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
-    """The result table, or an empty one if the stream has not produced a batch yet."""
-    try:
-        return spark.read.parquet(paths.result)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _result(spark: SparkSession, paths: StreamPaths, keys: str, measures: str) -> DataFrame:
+    """The counts of all batches added up; empty if the stream has not produced a batch yet."""
+    every = _earlier(spark, f"{paths.result}/counts", f"{keys}, {measures}", 1 << 62)
+    if every is None:
+        return spark.createDataFrame([], f"{keys}, {measures}")
+    names = [m.split()[0] for m in measures.split(", ")]
+    return every.groupBy(*[k.split()[0] for k in keys.split(", ")]).agg(*[F.sum(m).alias(m) for m in names])
 
 
 def incident_quality_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    departments_dir: str,
-    paths: StreamPaths,
-    file_glob: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
+    spark: SparkSession, landing_dir: str, departments_dir: str, paths: StreamPaths, file_glob: str | None = None
 ) -> DataFrame:
     """Keep the five incident rule counts current; returns the counts after the stream drains.
 
     `landing_dir` is the folder export files land in; `departments_dir` holds the static
     department_master and department_aliases tables.
-
-    One global aggregate of five conditional counts is the only state besides the
-    bounded deduplication state.
     """
     aliases, dim = _departments(spark, departments_dir)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return quality.with_rule_flags(features.enrich(clean_values(batch, "incidents", aliases), "incidents", dim), "incidents")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return quality.summary_counts(rows, "incidents").drop("description")
+
     raw = read_export_stream(spark, landing_dir, "incidents", file_glob)
-    rows = deduplicated_stream(raw, "incidents", aliases, watermark)
-    flagged = quality.with_rule_flags(features.enrich(rows, "incidents", dim), "incidents")
-    rules = quality.rules_for("incidents")
-    counts = flagged.agg(*[F.count_if(F.col(r.query_name)).alias(r.query_name) for r in rules])
-
-    def finish(batch: DataFrame) -> DataFrame:
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(r.dataset).alias("dataset"),
-                    F.lit(r.rule_name).alias("rule_name"),
-                    F.col(r.query_name).cast("bigint").alias("affected_rows"),
-                )
-                for r in rules
-            ]
-        )
-        return batch.select(F.inline(entries))
-
-    _run(counts, paths, finish, "incident_quality")
-    return _result(spark, paths, "dataset string, rule_name string, affected_rows bigint").orderBy(
+    _run(raw, paths, prepare, counts, quality.breaks_any_rule("incidents"), "incident_quality")
+    return _result(spark, paths, "dataset string, rule_name string", "affected_rows bigint").orderBy(
         F.col("dataset"), F.col("affected_rows").desc(), F.col("rule_name")
     )
 
 
 def open_incidents_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    departments_dir: str,
-    paths: StreamPaths,
-    file_glob: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
+    spark: SparkSession, landing_dir: str, departments_dir: str, paths: StreamPaths, file_glob: str | None = None
 ) -> DataFrame:
     """Keep open-incident counts per department, business unit and quarter current."""
     aliases, dim = _departments(spark, departments_dir)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return features.enrich(clean_values(batch, "incidents", aliases), "incidents", dim)
+
     raw = read_export_stream(spark, landing_dir, "incidents", file_glob)
-    enriched = features.enrich(deduplicated_stream(raw, "incidents", aliases, watermark), "incidents", dim)
-    counts = kpi.kpi_open_incidents(enriched)
-    _run(counts, paths, lambda b: b, "open_incidents")
-    return _result(spark, paths, "department string, business_unit string, quarter string, open_incidents bigint")
+    _run(raw, paths, prepare, kpi.kpi_open_incidents, F.col("is_open"), "open_incidents")
+    return _result(spark, paths, GROUP_COLUMNS, "open_incidents bigint")
 
 
 def findings_kpi_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    departments_dir: str,
-    paths: StreamPaths,
-    file_glob: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
+    spark: SparkSession, landing_dir: str, departments_dir: str, paths: StreamPaths, file_glob: str | None = None
 ) -> DataFrame:
     """Keep open-critical and high-risk finding counts per department and quarter current."""
     aliases, dim = _departments(spark, departments_dir)
-    raw = read_export_stream(spark, landing_dir, "findings", file_glob)
-    enriched = features.enrich(deduplicated_stream(raw, "findings", aliases, watermark), "findings", dim)
-    counts = kpi.kpi_findings(enriched)
-    _run(counts, paths, lambda b: b, "findings_kpi")
-    return _result(
-        spark,
-        paths,
-        "department string, business_unit string, quarter string, open_critical_findings bigint, high_risk_findings bigint",
-    )
 
+    def prepare(batch: DataFrame) -> DataFrame:
+        return features.enrich(clean_values(batch, "findings", aliases), "findings", dim)
+
+    raw = read_export_stream(spark, landing_dir, "findings", file_glob)
+    matters = (F.col("is_critical") & F.col("is_open")) | F.col("risk_flag")
+    _run(raw, paths, prepare, kpi.kpi_findings, matters, "findings_kpi")
+    return _result(spark, paths, GROUP_COLUMNS, "open_critical_findings bigint, high_risk_findings bigint")

@@ -21,6 +21,8 @@ from kpiloom.functions import (
     rnd,
     strip_ws,
 )
+from kpiloom.functions.parse import parse_columns
+from kpiloom.sources.raw import read_raw_table
 from kpiloom.functions.parse import DECIMAL_PATTERN, parse_columns
 
 ODD_TEXT = [
@@ -132,3 +134,21 @@ def test_quarter_label(spark):
         [(dt.date(2025, 9, 30),), (dt.date(2026, 1, 1),), (None,)], "d date"
     ).select(quarter_of("d").alias("q")).collect()
     assert [r["q"] for r in rows] == ["2025Q3", "2026Q1", None]
+
+
+def test_large_whole_counts_keep_all_digits(spark):
+    texts = ["9007199254740993", "9223372036854775807", "9223372036854775808", "1,250", "1e-19", "1e3", "120,0", "-7"]
+    df = spark.createDataFrame([(t,) for t in texts], "n string")
+    expected = [9007199254740993, 9223372036854775807, None, None, None, 1000, 120, -7]
+    assert [r[0] for r in df.select(parse_whole("n")).collect()] == expected
+    assert [r[0] for r in parse_columns(df, wholes=["n"]).collect()] == expected
+
+
+def test_headers_are_matched_as_they_stand_in_the_file(spark, tmp_path):
+    raw = spark.createDataFrame([("K1", " Ops ", "IT", None)], "department_key string, ` Department Name` string, `Business Unit ` string, REGION string")
+    raw.write.parquet(f"{tmp_path}/m")
+    read = read_raw_table(spark, f"{tmp_path}/m", "department_master")
+    assert read.columns == ["department_key", "department_name", "business_unit", "region"]
+    assert tuple(read.first()) == ("K1", " Ops ", "IT", None)
+    with pytest.raises(ValueError, match="created_date"):
+        read_raw_table(spark, f"{tmp_path}/m", "incidents")

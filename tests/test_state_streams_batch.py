@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kpiloom.operators.state import latest_versions, merge_latest, upsert_latest
+from kpiloom.operators.state import latest_versions, merge_latest, read_state, upsert_latest
 from kpiloom.plans import batch
 from kpiloom.plans import queries as q
 from kpiloom.sources.raw import RAW_SCHEMAS
@@ -90,6 +91,42 @@ def test_stream_resumes_without_loss_or_double_counting(spark, scratch):
     assert _batch_rows(rerun) == _batch_rows(q.kpi_open_incidents(spark, base))
 
 
+def test_stream_counts_rows_that_arrive_late_once(spark, scratch):
+    """The newer half lands first, then the older half with repeats; a batch is replayed after a stop."""
+    base = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{base}/incidents.parquet")
+    cutoff = raw.agg(F.percentile_approx("exported_at", 0.5)).first()[0]
+    landing, paths = f"{scratch}/landing", streams.StreamPaths(f"{scratch}/checkpoint", f"{scratch}/result")
+    raw.where(F.col("exported_at") > cutoff).coalesce(1).write.parquet(landing)
+    streams.open_incidents_stream(spark, landing, base, paths)
+    raw.where(F.col("exported_at") <= cutoff).union(raw.limit(200)).coalesce(1).write.mode("append").parquet(landing)
+    expected = _batch_rows(q.kpi_open_incidents(spark, base))
+    assert _batch_rows(streams.open_incidents_stream(spark, landing, base, paths)) == expected
+    commits = sorted((x for x in os.listdir(f"{paths.checkpoint}/commits") if x.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        if os.path.exists(f"{paths.checkpoint}/commits/{name}"):
+            os.remove(f"{paths.checkpoint}/commits/{name}")
+    assert _batch_rows(streams.open_incidents_stream(spark, landing, base, paths)) == expected
+
+
+def test_half_written_snapshot_is_not_read(spark, scratch):
+    schema = "id string, status string, exported_at timestamp"
+    first = spark.sql("SELECT 'A' AS id, 'Open' AS status, timestamp'2026-01-01' AS exported_at")
+    upsert_latest(spark, f"{scratch}/state", first, "id")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/state/snapshot-2")
+    assert read_state(spark, f"{scratch}/state")[0].count() == 1
+
+
+def test_published_folders_stay_apart(spark, scratch):
+    a, b = data_dir("sf0.001"), data_dir("odd")
+    out_a, out_b = batch.Outputs(f"{scratch}/a", csv_exports=False), batch.Outputs(f"{scratch}/b", csv_exports=False)
+    batch.security_kpi_batch(spark, a, out_a)
+    batch.security_kpi_batch(spark, b, out_b)
+    batch.published_table_sql(spark, a, out_a).collect()
+    assert _batch_rows(batch.management_reports_batch(spark, a, out_a)) == _batch_rows(q.risk_prioritisation(spark, a))
+    assert not spark.catalog.listTables(pattern="kpi_summary")[0].isTemporary
+
+
 @pytest.mark.parametrize("job", ["incident_quality_stream", "findings_kpi_stream"])
 def test_streams_equal_batch(spark, scratch, job):
     base = data_dir("sf0.001")
