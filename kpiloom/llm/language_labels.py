@@ -180,7 +180,7 @@ def label_languages(docs: DataFrame, model: ChainModel | None) -> DataFrame:
 
         def label(part: list[tuple]) -> pd.DataFrame:
             nonlocal scores, spoken
-            new = list({w for _, words in part for w in words} - place.keys())
+            new = list({w for _, words in part for w in words if w not in place})
             if new:
                 place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
                 scores = np.concatenate([scores, model.word_scores(new)])

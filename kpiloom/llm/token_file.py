@@ -46,7 +46,7 @@ class WordIds:
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            for w in set(words) - self.words.keys():
+            for w in {w for w in words if w not in self.words}:
                 self.words[w] = b"".join(map(self._piece, self.cutter.pieces(w)))
             return b"".join(map(self.words.__getitem__, words))
 

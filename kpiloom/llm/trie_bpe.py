@@ -164,7 +164,7 @@ def _coded_batches(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iter
 
     def learn(words: list[bytes]) -> None:
         pieces = {w: cutter.pieces(w) for w in words}
-        known.update(encoder.encode({p for ps in pieces.values() for p in ps} - known.keys()))
+        known.update(encoder.encode({p for ps in pieces.values() for p in ps if p not in known}))
         for w, ps in pieces.items():
             ids = [t for p in ps for t in known[p]]
             ids_of[w] = b" ".join([b"%d" % t for t in ids])
@@ -185,7 +185,7 @@ def _coded_batches(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iter
             new: set[bytes] = set()
             for text in part["text"]:
                 new.update(cutter.words(text or b""))
-            fresh = sorted(new - ids_of.keys())
+            fresh = sorted(w for w in new if w not in ids_of)
             for k in range(0, len(fresh), TRIE_WORDS):
                 learn(fresh[k : k + TRIE_WORDS])
             yield part["doc_id"], coded(part["text"])
