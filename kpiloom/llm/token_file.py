@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kpiloom.llm.huffman import STRETCH, Decoder, canonical_codes, code_lengths, encode
 from kpiloom.llm.storage import documents, new_folder, stored
@@ -32,12 +33,17 @@ REMEMBERED_WORDS = 400_000
 BLOCK_SCHEMA = "part int, first long, doc_ids array<long>, n_tokens array<long>, checkpoints binary, stream binary"
 
 
+def _vocabulary_size(tokenizer: Tokenizer) -> int:
+    return max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+
+
 class WordIds:
     """The ids of words as little-endian bytes, found with the tokenizers library once per piece."""
 
     def __init__(self, tokenizer_json: str, kind: str):
-        self.cutter, self.kind = WordCutter(tokenizer_json), kind
-        self.model = self.cutter.tokenizer.model
+        self.cutter = WordCutter(tokenizer_json)
+        self.tokenize = self.cutter.tokenizer.model.tokenize
+        self.written = [np.array(k, dtype=kind).tobytes() for k in range(_vocabulary_size(self.cutter.tokenizer))]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -46,16 +52,16 @@ class WordIds:
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            for w in {w for w in words if w not in self.words}:
-                self.words[w] = b"".join(map(self._piece, self.cutter.pieces(w)))
+            known = self.pieces
+            for w in set(words).difference(self.words):
+                pieces = self.cutter.pieces(w)
+                self.words[w] = b"".join([known[p] if p in known else self._piece(p) for p in pieces])
             return b"".join(map(self.words.__getitem__, words))
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            special = self.cutter.special.get(piece)
-            found = [t.id for t in self.model.tokenize(piece)] if special is None else [special]
-            ids = self.pieces[piece] = np.array(found, dtype=self.kind).tobytes()
+        special = self.cutter.special.get(piece)
+        found = [t.id for t in self.tokenize(piece)] if special is None else [special]
+        ids = self.pieces[piece] = b"".join([self.written[t] for t in found])
         return ids
 
     def forget(self) -> None:
@@ -98,8 +104,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_json: str, end_id: in
     Null texts count as empty; a null doc_id comes first; rows that repeat a doc_id stand side by
     side. The code is built from the counts of all ids in the corpus.
     """
-    vocabulary = WordCutter(tokenizer_json).tokenizer
-    n_ids = max(vocabulary.get_vocab(with_added_tokens=True).values()) + 1
+    n_ids = _vocabulary_size(Tokenizer.from_str(tokenizer_json))
     kind = "<u2" if n_ids <= 1 << 16 else "<u4"
     tokens = stored(tokenize(docs, tokenizer_json, end_id, kind), "token-ids")
     counts = _id_counts(tokens, n_ids, kind)

@@ -37,6 +37,8 @@ class WordCutter:
 
     def pieces(self, word: bytes) -> list[str]:
         text = word.decode()
+        if text.isalpha() and text.isascii():
+            return [text.lower()]
         if self.at_special and "<|" in text:
             parts = self.at_special.split(text)
             return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else self._cut(part))]
