@@ -250,3 +250,34 @@ def header_normalization(spark, tables: Mapping[str, DataFrame]) -> DataFrame:
     headers = spark.range(1).select(F.inline(entries))
     clean_name = F.replace(F.lower(strip_ws("raw_name")), F.lit(" "), F.lit("_"))
     return headers.withColumn("clean_name", clean_name)
+
+
+def export_latency_profile(facts: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Days from event to export per dataset and event month: row_count, extremes and percentiles.
+
+    `facts` names each cleaned fact with its event date column. A percentile is the smallest
+    latency that so many per cent of the rows don't exceed. Rows are counted per latency first, so
+    the running totals see one row for each distinct number of days. Days are UTC days. Rows
+    without an export time count in row_count only.
+    """
+    exported = F.floor(F.unix_seconds("exported_at") / 86400)
+    parts = [
+        df.select(F.lit(ds).alias("dataset"), F.date_format(date, "yyyy-MM").alias("month"), (exported - F.unix_date(date)).cast("int").alias("days"))
+        .groupBy("dataset", "month", "days").agg(F.count(F.lit(1)).alias("n"))
+        for ds, (df, date) in facts.items()
+    ]
+    group = Window.partitionBy("dataset", "month")
+    timed = F.when(F.col("days").isNotNull(), F.col("n"))
+    running = (
+        _union(parts)
+        .withColumn("up_to", F.sum(timed).over(group.orderBy(F.col("days").asc_nulls_first())))
+        .withColumn("all", F.sum(timed).over(group))
+    )
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("days"))).alias(f"p{p}_days")
+
+    return running.groupBy("dataset", "month").agg(
+        F.sum("n").alias("row_count"), F.min("days").alias("min_days"),
+        percentile(50), percentile(90), percentile(99), F.max("days").alias("max_days"),
+    )

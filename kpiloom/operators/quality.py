@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType
 
@@ -251,3 +251,24 @@ def violations_by_department(flagged: DataFrame, dataset: str, rules: Sequence[R
         .where(F.col("violating_rows") > 0)
         .select("dataset", "rule_name", "department", "business_unit", "violating_rows")
     )
+
+
+def department_data_quality_score(flagged_by_dataset: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Share of rows that break no rule per (department, business unit, quarter), ranked within the quarter.
+
+    Each fact is counted on its own first, so only group counts are shuffled together and ranked.
+    """
+    group = ("department", "business_unit", "quarter")
+    parts = [
+        df.groupBy(*group).agg(
+            F.count(F.lit(1)).alias("total_rows"), F.count_if(~breaks_any_rule(ds, rules)).alias("clean_rows")
+        )
+        for ds, df in flagged_by_dataset.items()
+    ]
+    totals = reduce(DataFrame.unionByName, parts).groupBy(*group).agg(
+        F.sum("total_rows").alias("total_rows"), F.sum("clean_rows").alias("clean_rows")
+    )
+    best_first = Window.partitionBy("quarter").orderBy(F.col("quality_score").desc())
+    return totals.withColumn("quality_score", F.col("clean_rows") / F.col("total_rows")).withColumn(
+        "quality_rank", F.rank().over(best_first)
+    )

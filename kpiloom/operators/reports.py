@@ -7,12 +7,14 @@ size of the facts; reports over it are cheap. Reports over the enriched facts
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions import norm, rnd, safe_div
+from kpiloom.operators.features import DEFAULT_AS_OF
 from kpiloom.operators.kpi import GROUP
 
 
@@ -261,6 +263,26 @@ def open_findings_aging(findings: DataFrame) -> DataFrame:
     )
 
 
+def incident_backlog_by_age_band(incidents: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open incidents per department and business unit, by days from creation to `as_of`.
+
+    An incident without a creation date, or created after `as_of`, has no known age.
+    """
+    age = F.datediff(F.lit(as_of), F.col("created_date"))
+    return (
+        incidents.where(F.col("is_open"))
+        .groupBy("department", "business_unit")
+        .agg(
+            F.count(F.lit(1)).alias("open_incidents"),
+            F.count_if(age.between(0, 7)).alias("age_0_7"),
+            F.count_if(age.between(8, 30)).alias("age_8_30"),
+            F.count_if(age.between(31, 90)).alias("age_31_90"),
+            F.count_if(age > 90).alias("age_over_90"),
+            F.count_if(age.isNull() | (age < 0)).alias("age_unknown"),
+        )
+    )
+
+
 def sla_breaches_by_severity(incidents: DataFrame) -> DataFrame:
     """SLA breaches and breach rate per creation quarter and normalised severity."""
     total = F.count(F.lit(1))

@@ -65,7 +65,8 @@ class Outputs:
         return f"{self.database}.{name}" if self.database else name
 
 
-def _publish(df: DataFrame, out: Outputs, name: str, as_file: bool = False) -> DataFrame:
+def publish(df: DataFrame, out: Outputs, name: str, as_file: bool = False) -> DataFrame:
+    """Write a catalog table (and its CSV export) and return a reader of it."""
     if out.database:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {out.database}")
     published = publish_table(df, out.table(name), out.location(name))
@@ -74,7 +75,7 @@ def _publish(df: DataFrame, out: Outputs, name: str, as_file: bool = False) -> D
     return published
 
 
-def _stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) -> DataFrame:
+def write_stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) -> DataFrame:
     """Write an intermediate dataset (and its CSV export) and return a reader of it."""
     write_parquet(df, out.data(name))
     if as_file and out.csv_exports:
@@ -83,8 +84,8 @@ def _stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) -> Data
 
 
 def _clean_stage(chain: KpiChain, out: Outputs) -> tuple[dict[str, DataFrame], DataFrame]:
-    clean = {d: _stage(chain.clean(d), out, f"clean_{d}") for d in DATASETS}
-    departments = _stage(chain.clean_departments, out, "clean_departments")
+    clean = {d: write_stage(chain.clean(d), out, f"clean_{d}") for d in DATASETS}
+    departments = write_stage(chain.clean_departments, out, "clean_departments")
     return clean, departments
 
 
@@ -93,8 +94,8 @@ def _flagged(enriched: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _quality_outputs(flagged: dict[str, DataFrame], out: Outputs) -> DataFrame:
-    _publish(quality.quality_details(flagged), out, "data_quality_details", as_file=True)
-    return _publish(quality.quality_summary(flagged), out, "data_quality_summary", as_file=True)
+    publish(quality.quality_details(flagged), out, "data_quality_details", as_file=True)
+    return publish(quality.quality_summary(flagged), out, "data_quality_summary", as_file=True)
 
 
 def security_kpi_batch(
@@ -102,38 +103,41 @@ def security_kpi_batch(
     raw_dir: str,
     out: Outputs,
     as_of: dt.date = features.DEFAULT_AS_OF,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The whole chain; returns the published department-by-quarter KPI table in order.
 
+    `file_format` is that of the raw exports: "parquet" or "csv".
+
     Outputs: the five cleaned tables, the quality summary and details, the department
     dimension, the four enriched facts and the KPI table (tables and CSV files).
     """
     _mark_run(spark, out, complete=False)
-    chain = KpiChain(spark, raw_dir, as_of=as_of)
+    chain = KpiChain(spark, raw_dir, as_of=as_of, file_format=file_format)
     clean, departments = _clean_stage(chain, out)
 
-    dim = _publish(department_dim(departments), out, "department_dim")
+    dim = publish(department_dim(departments), out, "department_dim")
     assert_many_to_one(dim)
 
     enriched = {}
     for d in DATASETS:
         params = {"as_of": as_of} if d == "findings" else {}
-        enriched[d] = _publish(features.enrich(clean[d], d, dim, **params), out, ENRICHED_TABLE[d], as_file=True)
+        enriched[d] = publish(features.enrich(clean[d], d, dim, **params), out, ENRICHED_TABLE[d], as_file=True)
 
     _quality_outputs(_flagged(enriched), out)
     summary = kpi.kpi_summary(enriched["incidents"], enriched["findings"], enriched["awareness"], enriched["patch"])
-    published = _publish(summary, out, "kpi_summary", as_file=True)
+    published = publish(summary, out, "kpi_summary", as_file=True)
     _mark_run(spark, out, complete=True)
     return published.orderBy(*kpi.kpi_order())
 
 
-def data_quality_batch(spark: SparkSession, raw_dir: str, out: Outputs) -> DataFrame:
+def data_quality_batch(spark: SparkSession, raw_dir: str, out: Outputs, file_format: str = "parquet") -> DataFrame:
     """Read, clean and validate the four facts; returns the rule counts in review order.
 
     Outputs: the five cleaned tables, and the quality details and summary (tables and
     CSV files). Violating rows stay in the cleaned tables.
     """
-    chain = KpiChain(spark, raw_dir)
+    chain = KpiChain(spark, raw_dir, file_format=file_format)
     clean, departments = _clean_stage(chain, out)
     dim = department_dim(departments)
     enriched = {d: features.enrich(clean[d], d, dim) for d in DATASETS}
@@ -186,7 +190,7 @@ def management_reports_batch(
         "business_unit_summary": reports.business_unit_summary(kpi_table, weights),
     }
     for name, df in results.items():
-        _publish(df, out, f"report_{name}", as_file=True)
+        publish(df, out, f"report_{name}", as_file=True)
     ranked = _published(spark, out, "report_risk_prioritisation")
     return ranked.orderBy(
         *[F.col(c).desc_nulls_last() for c in reports.RISK_ORDER],

@@ -16,19 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from kpiloom.operators import features, kpi, quality, reports
 from kpiloom.operators.clean import RAW_TABLE, alias_lookup, clean_departments, clean_fact, clean_values
 from kpiloom.operators.departments import department_dim
-from kpiloom.sources.raw import read_raw_table
+from kpiloom.sources.raw import read_raw_csv, read_raw_table
 
 DATASETS = ("incidents", "findings", "awareness", "patch")
 RAW_FACTS = tuple(RAW_TABLE[d] for d in DATASETS)
 
 
-def table_path(base_dir: str, table: str) -> str:
-    """Location of a raw table inside an export folder: <base_dir>/<table>.parquet."""
-    return f"{base_dir.rstrip('/')}/{table}.parquet"
+READERS = {"parquet": read_raw_table, "csv": read_raw_csv}
+
+
+def table_path(base_dir: str, table: str, file_format: str = "parquet") -> str:
+    """Location of a raw table inside an export folder: <base_dir>/<table>.<file_format>."""
+    return f"{base_dir.rstrip('/')}/{table}.{file_format}"
 
 
 class KpiChain:
-    """Lazy DataFrames of one run over the raw exports found in `base_dir`."""
+    """Lazy DataFrames of one run over the raw exports found in `base_dir`.
+
+    `file_format` says how the exports are stored: "parquet", or "csv" for semicolon-separated
+    text with a header line.
+    """
 
     def __init__(
         self,
@@ -36,11 +43,13 @@ class KpiChain:
         base_dir: str,
         as_of: dt.date = features.DEFAULT_AS_OF,
         weights: reports.ScoreWeights = reports.DEFAULT_WEIGHTS,
+        file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
         self.weights = weights
+        self.file_format = file_format
         self._clean: dict[str, DataFrame] = {}
         self._enriched: dict[str, DataFrame] = {}
         self._flagged: dict[str, DataFrame] = {}
@@ -52,7 +61,7 @@ class KpiChain:
         return self.spark.read.parquet(table_path(self.base_dir, table))
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw_table(self.spark, table_path(self.base_dir, table), table)
+        return READERS[self.file_format](self.spark, table_path(self.base_dir, table, self.file_format), table)
 
     def raw_fact(self, dataset: str) -> DataFrame:
         return self.raw(RAW_TABLE[dataset])

@@ -417,12 +417,39 @@ OPEN_FINDINGS_AGING_SQL = _with(
        max(finding_age_days) AS max_age_days
 FROM enriched_findings WHERE is_open GROUP BY {_G}"""
 )
+INCIDENT_BACKLOG_BY_AGE_BAND_SQL = _with(
+    """SELECT department, business_unit, count(*) AS open_incidents,
+       count(*) FILTER (WHERE age BETWEEN 0 AND 7) AS age_0_7, count(*) FILTER (WHERE age BETWEEN 8 AND 30) AS age_8_30,
+       count(*) FILTER (WHERE age BETWEEN 31 AND 90) AS age_31_90, count(*) FILTER (WHERE age > 90) AS age_over_90,
+       count(*) FILTER (WHERE age IS NULL OR age < 0) AS age_unknown
+FROM (SELECT *, DATE '2026-07-12' - created_date AS age FROM enriched_incidents WHERE is_open)
+GROUP BY department, business_unit"""
+)
 SLA_BREACHES_BY_SEVERITY_SQL = _with(
     f"""SELECT quarter, {_norm('severity')} AS severity_label, count(*) AS incidents,
        count(*) FILTER (WHERE sla_breach_flag) AS sla_breaches,
        {_rnd('100.0 * count(*) FILTER (WHERE sla_breach_flag) / count(*)', 1)} AS breach_rate_pct
 FROM enriched_incidents GROUP BY quarter, severity_label"""
 )
+_JUDGED_ROWS = " UNION ALL ".join(
+    f"SELECT {_G}, {' OR '.join(name for name, _ in rules)} AS bad FROM {ds}_flags" for ds, rules in _RULE_FLAG_SQL.items()
+)
+DEPARTMENT_DATA_QUALITY_SCORE_SQL = _with(
+    f"""SELECT *, CAST(rank() OVER (PARTITION BY quarter ORDER BY quality_score DESC) AS INTEGER) AS quality_rank
+FROM (SELECT {_G}, count(*) AS total_rows, count(*) FILTER (WHERE NOT bad) AS clean_rows,
+             count(*) FILTER (WHERE NOT bad) / count(*) AS quality_score
+      FROM ({_JUDGED_ROWS}) GROUP BY {_G})"""
+)
+_EVENT_DATE = {"incidents": "created_date", "findings": "open_date", "awareness": "campaign_date", "patch": "scan_date"}
+_LATENCIES = " UNION ALL ".join(
+    f"SELECT '{ds}' AS dataset, strftime({day}, '%Y-%m') AS month, CAST(exported_at AS DATE) - {day} AS days FROM clean_{ds}"
+    for ds, day in _EVENT_DATE.items()
+)
+EXPORT_LATENCY_PROFILE_SQL = _with(
+    f"""SELECT dataset, month, count(*) AS row_count, min(days) AS min_days, quantile_disc(days, 0.5) AS p50_days,
+       quantile_disc(days, 0.9) AS p90_days, quantile_disc(days, 0.99) AS p99_days, max(days) AS max_days
+FROM ({_LATENCIES}) GROUP BY dataset, month"""
+)
 
 _SUMMARY_PARTS = " UNION ALL ".join(
     f"SELECT '{ds}' AS dataset, '{_rule_name(name)}' AS rule_name, count(*) FILTER (WHERE {name}) AS affected_rows FROM {ds}_flags"

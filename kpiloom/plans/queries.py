@@ -1,16 +1,20 @@
 """One function per query: (spark, base_dir) -> DataFrame over the raw exports in base_dir.
 
 `base_dir` holds the raw tables as <table>.parquet. Every function builds its own lazy
-chain, so each query reads the exports it needs and nothing else.
+chain, so each query reads the exports it needs and nothing else. The cleaned tables, the
+dimension, the enriched facts, the KPI table and the two quality tables are products of their
+own: their queries write them and return a reader of what was written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiloom.operators import departments, kpi, profile, quality, reports
+from kpiloom.operators import departments, features, kpi, profile, quality, reports
 from kpiloom.operators.clean import DATE_COLUMNS, DECIMAL_COLUMNS, RAW_TABLE, WHOLE_COLUMNS
+from kpiloom.plans import batch
 from kpiloom.plans.chain import DATASETS, KpiChain
+from kpiloom.plans.locations import job_root
 
 PROFILED_RAW = ("incidents", "findings", "awareness_campaigns", "patch_scans", "department_master")
 
@@ -19,35 +23,47 @@ def _chain(spark: SparkSession, base_dir: str) -> KpiChain:
     return KpiChain(spark, base_dir)
 
 
+def _outputs(spark: SparkSession, job: str, base_dir: str) -> batch.Outputs:
+    return batch.Outputs(job_root(spark, job, base_dir))
+
+
+def _written(df: DataFrame, base_dir: str, name: str) -> DataFrame:
+    return batch.write_stage(df, _outputs(df.sparkSession, "tables", base_dir), name, as_file=False)
+
+
+def _published(df: DataFrame, base_dir: str, name: str, as_file: bool = True) -> DataFrame:
+    return batch.publish(df, _outputs(df.sparkSession, "tables", base_dir), name, as_file)
+
+
 # cleaning ---------------------------------------------------------------------------
 def clean_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, canonicalised, whole-row-deduplicated incidents."""
-    return _chain(spark, base_dir).clean("incidents")
+    return _written(_chain(spark, base_dir).clean("incidents"), base_dir, "clean_incidents")
 
 
 def clean_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, canonicalised, whole-row-deduplicated findings."""
-    return _chain(spark, base_dir).clean("findings")
+    return _written(_chain(spark, base_dir).clean("findings"), base_dir, "clean_findings")
 
 
 def clean_awareness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, canonicalised, whole-row-deduplicated phishing-campaign results."""
-    return _chain(spark, base_dir).clean("awareness")
+    return _written(_chain(spark, base_dir).clean("awareness"), base_dir, "clean_awareness")
 
 
 def clean_patch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, canonicalised, whole-row-deduplicated patch scans."""
-    return _chain(spark, base_dir).clean("patch")
+    return _written(_chain(spark, base_dir).clean("patch"), base_dir, "clean_patch")
 
 
 def clean_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department master with null tokens, stripped alias-mapped names, duplicates removed."""
-    return _chain(spark, base_dir).clean_departments
+    return _written(_chain(spark, base_dir).clean_departments, base_dir, "clean_departments")
 
 
 def department_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per canonical department name: the master row with the lowest key."""
-    return _chain(spark, base_dir).dim
+    return _published(_chain(spark, base_dir).dim, base_dir, "department_dim", as_file=False)
 
 
 def department_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,22 +104,22 @@ def header_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
 # enrichment -------------------------------------------------------------------------
 def enriched_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents with quarter, resolution days, critical/open/SLA flags and the dimension."""
-    return _chain(spark, base_dir).enriched("incidents")
+    return _published(_chain(spark, base_dir).enriched("incidents"), base_dir, batch.ENRICHED_TABLE["incidents"])
 
 
 def enriched_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings with quarter, age, critical/open/risk flags and the dimension."""
-    return _chain(spark, base_dir).enriched("findings")
+    return _published(_chain(spark, base_dir).enriched("findings"), base_dir, batch.ENRICHED_TABLE["findings"])
 
 
 def enriched_awareness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaigns with fail and click rates, the high-failure flag and the dimension."""
-    return _chain(spark, base_dir).enriched("awareness")
+    return _published(_chain(spark, base_dir).enriched("awareness"), base_dir, batch.ENRICHED_TABLE["awareness"])
 
 
 def enriched_patch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scans with computed compliance, gap, the low-compliance flag and the dimension."""
-    return _chain(spark, base_dir).enriched("patch")
+    return _published(_chain(spark, base_dir).enriched("patch"), base_dir, batch.ENRICHED_TABLE["patch"])
 
 
 # KPIs -------------------------------------------------------------------------------
@@ -134,7 +150,7 @@ def kpi_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The consolidated department-by-quarter KPI table."""
-    return _chain(spark, base_dir).kpi_summary
+    return _published(_chain(spark, base_dir).kpi_summary, base_dir, "kpi_summary").orderBy(*kpi.kpi_order())
 
 
 # reports ----------------------------------------------------------------------------
@@ -193,6 +209,11 @@ def open_findings_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.open_findings_aging(_chain(spark, base_dir).enriched("findings"))
 
 
+def incident_backlog_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open incidents per department and business unit, counted in bands of age."""
+    return reports.incident_backlog_by_age_band(_chain(spark, base_dir).enriched("incidents"))
+
+
 def sla_breaches_by_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     """SLA breach volume and rate per creation quarter and normalised severity."""
     return reports.sla_breaches_by_severity(_chain(spark, base_dir).enriched("incidents"))
@@ -201,12 +222,13 @@ def sla_breaches_by_severity(spark: SparkSession, base_dir: str) -> DataFrame:
 # quality ----------------------------------------------------------------------------
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Affected rows of each of the 18 rules, zeros included, sorted for review."""
-    return _chain(spark, base_dir).quality_summary
+    summary = _published(_chain(spark, base_dir).quality_summary, base_dir, "data_quality_summary")
+    return summary.orderBy(*quality.summary_order())
 
 
 def quality_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every violation with its evidence columns in one fixed wide schema."""
-    return _chain(spark, base_dir).quality_details
+    return _published(_chain(spark, base_dir).quality_details, base_dir, "data_quality_details")
 
 
 def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,6 +273,12 @@ def violations_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def department_data_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departments ranked per quarter by the share of their rows that break no rule."""
+    chain = _chain(spark, base_dir)
+    return quality.department_data_quality_score({d: chain.flagged(d) for d in DATASETS})
+
+
 def orphan_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department values the dimension does not know, with their cleaned row counts."""
     chain = _chain(spark, base_dir)
@@ -348,48 +376,36 @@ def approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_distinct_profile(_raw_tables(_chain(spark, base_dir)))
 
 
+def export_latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from event to export per fact and event month, to size the late-row allowance of streams."""
+    chain = _chain(spark, base_dir)
+    return profile.export_latency_profile({d: (chain.clean(d), features.QUARTER_SOURCE[d]) for d in DATASETS})
 
 
 # batch jobs, state and streams ----------------------------------------------------
-def _outputs(spark: SparkSession, job: str, base_dir: str):
-    from kpiloom.plans.batch import Outputs
-    from kpiloom.plans.locations import job_root
-
-    return Outputs(job_root(spark, job, base_dir))
-
-
 def security_kpi_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end batch run; publishes every table and returns the KPI table."""
-    from kpiloom.plans import batch
-
     return batch.security_kpi_batch(spark, base_dir, _outputs(spark, "published", base_dir))
 
 
 def data_quality_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaning and rule evaluation with written outputs; returns the rule counts."""
-    from kpiloom.plans import batch
-
     return batch.data_quality_batch(spark, base_dir, _outputs(spark, "quality", base_dir))
 
 
 def management_reports_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight management reports over the published tables; returns the risk ranking."""
-    from kpiloom.plans import batch
-
     return batch.management_reports_batch(spark, base_dir, _outputs(spark, "published", base_dir))
 
 
 def published_table_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ad-hoc SQL over the published tables: exposure per region and quarter."""
-    from kpiloom.plans import batch
-
     return batch.published_table_sql(spark, base_dir, _outputs(spark, "published", base_dir))
 
 
 def _state_query(dataset: str, key: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         from kpiloom.operators.state import upsert_latest
-        from kpiloom.plans.locations import job_root
 
         path = f"{job_root(spark, 'state', base_dir)}/{dataset}"
         return upsert_latest(spark, path, _chain(spark, base_dir).clean_values(dataset), key)
@@ -409,7 +425,6 @@ def finding_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stream_query(job: str, raw_table: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        from kpiloom.plans.locations import job_root
         from kpiloom.streaming import streams
 
         root = job_root(spark, f"stream_{job}", base_dir)

@@ -49,6 +49,9 @@ STATEMENTS = {
     "kpi_quarter_over_quarter": sql.KPI_QUARTER_OVER_QUARTER_SQL,
     "open_findings_aging": sql.OPEN_FINDINGS_AGING_SQL,
     "sla_breaches_by_severity": sql.SLA_BREACHES_BY_SEVERITY_SQL,
+    "incident_backlog_by_age_band": sql.INCIDENT_BACKLOG_BY_AGE_BAND_SQL,
+    "department_data_quality_score": sql.DEPARTMENT_DATA_QUALITY_SCORE_SQL,
+    "export_latency_profile": sql.EXPORT_LATENCY_PROFILE_SQL,
     "quality_summary": sql.QUALITY_SUMMARY_SQL,
     "quality_issues": sql.QUALITY_ISSUES_SQL,
     "quality_details": sql.QUALITY_DETAILS_SQL,

@@ -14,8 +14,18 @@ PLAN_CHECKED = (
     "clean_incidents", "department_dim", "enriched_findings", "kpi_summary", "risk_prioritisation",
     "quality_summary", "quality_details", "violations_by_department", "canonical_departments",
     "cleaning_summary", "profile_duplicates", "approx_distinct_profile", "incident_latest_state",
+    "incident_backlog_by_age_band", "department_data_quality_score", "export_latency_profile",
     "top_risk_departments_per_quarter", "kpi_quarter_over_quarter", "profile_categories",
 )
+# Queries that write their table and return a reader of it; the plan to look at is what they write.
+COMPUTED = {
+    "clean_incidents": lambda chain: chain.clean("incidents"),
+    "department_dim": lambda chain: chain.dim,
+    "enriched_findings": lambda chain: chain.enriched("findings"),
+    "kpi_summary": lambda chain: chain.kpi_summary,
+    "quality_summary": lambda chain: chain.quality_summary,
+    "quality_details": lambda chain: chain.quality_details,
+}
 
 
 def _plan(df) -> str:
@@ -63,19 +73,19 @@ def test_results_do_not_depend_on_input_order(spark, base):
 
 @pytest.mark.parametrize("name", PLAN_CHECKED)
 def test_plans_stay_on_the_jvm_without_cartesian_products(spark, base, name):
-    plan = _plan(getattr(q, name)(spark, base))
+    plan = _plan(COMPUTED[name](KpiChain(spark, base)) if name in COMPUTED else getattr(q, name)(spark, base))
     for banned in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
 
 
 def test_dimension_joins_are_broadcast(spark, base):
-    plan = q.enriched_incidents(spark, base)._jdf.queryExecution().executedPlan().toString()
+    plan = KpiChain(spark, base).enriched("incidents")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
 
 def test_quality_summary_scans_each_fact_once(spark, base):
-    df = q.quality_summary(spark, base)
+    df = KpiChain(spark, base).quality_summary
     text = _plan(df)
     for table in ("incidents", "findings", "awareness_campaigns", "patch_scans"):
         assert text.count(f"/{table}.parquet]") == 1, table

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from kpiloom.operators.state import latest_versions, merge_latest, read_state, upsert_latest
 from kpiloom.plans import batch
 from kpiloom.plans import queries as q
+from kpiloom.plans.chain import KpiChain
+from kpiloom.plans.locations import job_root
 from kpiloom.sources.raw import RAW_SCHEMAS
 from kpiloom.streaming import streams
 from tests.conftest import data_dir
@@ -168,3 +170,37 @@ def test_data_quality_batch_returns_summary_counts(spark, scratch):
     assert got == expected
     details = spark.read.parquet(out.location("data_quality_details"))
     assert details.count() == sum(r[2] for r in got)
+
+
+def test_csv_exports_give_the_same_kpis(spark, scratch):
+    base = data_dir("odd")
+    for table, schema in RAW_SCHEMAS.items():
+        raw = spark.read.parquet(f"{base}/{table}.parquet").select(*schema.names)
+        keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        raw.write.options(header=True, sep=";", escape='"', **keep_blanks).csv(f"{scratch}/raw/{table}.csv")
+    out = batch.Outputs(f"{scratch}/out", csv_exports=False)
+    from_csv = batch.security_kpi_batch(spark, f"{scratch}/raw", out, file_format="csv")
+    assert [tuple(r) for r in from_csv.collect()] == [tuple(r) for r in KpiChain(spark, base).kpi_summary.collect()]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "has_file"),
+    [
+        ("clean_awareness", None, False),
+        ("department_dim", "department_dim", False),
+        ("enriched_patch", "patch_clean", True),
+        ("kpi_summary", "kpi_summary", True),
+        ("quality_summary", "data_quality_summary", True),
+        ("quality_details", "data_quality_details", True),
+    ],
+)
+def test_queries_write_their_tables_and_replace_them(spark, query, table, has_file):
+    base = data_dir("odd")
+    root = f"{job_root(spark, 'tables', base)}"
+    for _ in range(2):
+        expected = _batch_rows(getattr(q, query)(spark, base))
+        written = spark.table(table) if table else spark.read.parquet(f"{root}/data/{query}")
+        assert _batch_rows(written) == expected
+        if has_file:
+            lines = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{root}/files/{table}.csv")
+            assert lines.count() == len(expected)
