@@ -117,3 +117,29 @@ def orphan_departments(orphans_by_dataset: dict[str, DataFrame]) -> DataFrame:
         for name, df in orphans_by_dataset.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def department_spelling_suggestions(orphans: DataFrame, dim: DataFrame, blocks: int = 64) -> DataFrame:
+    """The known name nearest to each unknown department, by edit distance regardless of case.
+
+    `orphans` has (department, orphan_rows), a department once per dataset at most. The known names
+    are dealt into `blocks` lists; each spelling meets every list and takes the best name of each, so
+    no row holds more than a fraction of the names and pairs are never rows. Ties go to the
+    smallest name. Without any known name the suggestion is null.
+    """
+    unknown = orphans.where(F.col("department").isNotNull()).groupBy("department").agg(F.sum("orphan_rows").alias("affected_rows"))
+    names = (
+        dim.where(F.col("department_name").isNotNull())
+        .groupBy(F.pmod(F.xxhash64("department_name"), F.lit(blocks)).cast("int").alias("block"))
+        .agg(F.collect_set("department_name").alias("names"))
+    )
+    nearest = F.array_min(F.transform("names", lambda name: F.struct(
+        F.levenshtein(F.lower("department"), F.lower(name)).alias("edit_distance"), name.alias("suggested_department"),
+    )))
+    return (
+        unknown.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(names, "block", "left")
+        .groupBy("department", "affected_rows")
+        .agg(F.min(nearest).alias("best"))
+        .select("department", "affected_rows", "best.suggested_department", "best.edit_distance")
+    )

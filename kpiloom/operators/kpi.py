@@ -35,26 +35,26 @@ def kpi_open_incidents(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("is_open")).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("open_incidents"))
 
 
-def kpi_findings(findings: DataFrame) -> DataFrame:
+def kpi_findings(findings: DataFrame, keys: tuple[str, ...] = GROUP) -> DataFrame:
     """Open critical and high-risk (closed included) findings per group, zeros kept."""
-    return findings.groupBy(*GROUP).agg(
+    return findings.groupBy(*keys).agg(
         F.count_if(F.col("is_critical") & F.col("is_open")).alias("open_critical_findings"),
         F.count_if(F.col("risk_flag")).alias("high_risk_findings"),
     )
 
 
-def kpi_awareness(awareness: DataFrame) -> DataFrame:
+def kpi_awareness(awareness: DataFrame, keys: tuple[str, ...] = GROUP) -> DataFrame:
     """Unweighted mean fail, click and completion rates per group, 4 places."""
-    return awareness.groupBy(*GROUP).agg(
+    return awareness.groupBy(*keys).agg(
         rnd(F.avg("fail_rate"), 4).alias("avg_fail_rate"),
         rnd(F.avg("click_rate"), 4).alias("avg_click_rate"),
         rnd(F.avg("completion_rate"), 4).alias("avg_completion_rate"),
     )
 
 
-def kpi_patch(patch: DataFrame) -> DataFrame:
+def kpi_patch(patch: DataFrame, keys: tuple[str, ...] = GROUP) -> DataFrame:
     """Unweighted mean computed compliance and gap per group, 4 places."""
-    return patch.groupBy(*GROUP).agg(
+    return patch.groupBy(*keys).agg(
         rnd(F.avg("calculated_compliance_rate"), 4).alias("avg_compliance_rate"),
         rnd(F.avg("compliance_gap"), 4).alias("avg_compliance_gap"),
     )
@@ -69,7 +69,7 @@ def kpi_resolution(incidents: DataFrame) -> DataFrame:
     )
 
 
-def kpi_incidents_combined(incidents: DataFrame) -> DataFrame:
+def kpi_incidents_combined(incidents: DataFrame, keys: tuple[str, ...] = GROUP) -> DataFrame:
     """open_incidents and avg_resolution_days in one pass over the incidents.
 
     Equal to kpi_open_incidents merged with kpi_resolution: a zero count becomes null and
@@ -77,7 +77,7 @@ def kpi_incidents_combined(incidents: DataFrame) -> DataFrame:
     """
     open_count = F.count_if(F.col("is_open"))
     return (
-        incidents.groupBy(*GROUP)
+        incidents.groupBy(*keys)
         .agg(
             F.when(open_count > 0, open_count).alias("open_incidents"),
             rnd(F.avg("resolution_days"), 2).alias("avg_resolution_days"),
@@ -104,19 +104,23 @@ def kpi_order() -> list[Column]:
 
 
 def kpi_summary(
-    incidents: DataFrame, findings: DataFrame, awareness: DataFrame, patch: DataFrame
+    incidents: DataFrame, findings: DataFrame, awareness: DataFrame, patch: DataFrame, keys: tuple[str, ...] = GROUP
 ) -> DataFrame:
-    """The consolidated KPI table from the four enriched facts, in publication order."""
+    """The consolidated KPI table from the four enriched facts, in publication order.
+
+    `keys` may name more grouping columns, which all four facts must carry.
+    """
     merged = merge_kpis(
         [
-            kpi_incidents_combined(incidents),
-            kpi_findings(findings),
-            kpi_awareness(awareness),
-            kpi_patch(patch),
-        ]
+            kpi_incidents_combined(incidents, keys),
+            kpi_findings(findings, keys),
+            kpi_awareness(awareness, keys),
+            kpi_patch(patch, keys),
+        ],
+        keys,
     )
     typed = merged.select(
-        *GROUP,
+        *keys,
         *[
             F.col(c).cast("bigint" if c in ("open_incidents", "open_critical_findings", "high_risk_findings") else "double").alias(c)
             for c in KPI_MEASURES

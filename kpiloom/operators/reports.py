@@ -8,14 +8,17 @@ size of the facts; reports over it are cheap. Reports over the enriched facts
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions import norm, rnd, safe_div
-from kpiloom.operators.features import DEFAULT_AS_OF
-from kpiloom.operators.kpi import GROUP
+from kpiloom.functions import flag, norm, quarter_of, rnd, safe_div
+from kpiloom.operators.features import DEFAULT_AS_OF, QUARTER_SOURCE
+from kpiloom.operators.kpi import GROUP, kpi_summary
+from kpiloom.operators.quality import RULES_BY_QUERY
 
 
 @dataclass(frozen=True)
@@ -297,3 +300,58 @@ def sla_breaches_by_severity(incidents: DataFrame) -> DataFrame:
         )
         .orderBy(*_asc_first("quarter", "severity_label"))
     )
+
+
+# Rules that an incident breaks when its dates do not tell from when to when it was open.
+CONTRADICTORY_DATES = (
+    "resolved_date_before_created_date",
+    "resolved_status_missing_resolved_date",
+    "open_status_with_resolved_date",
+)
+
+
+def incident_flow_by_quarter(incidents: DataFrame) -> DataFrame:
+    """Incidents opened, resolved and still open at the end of each quarter, per department.
+
+    `incidents` holds one enriched row per incident. Those without a creation date or with
+    contradictory dates are left out. A group has a row for each quarter in which something was
+    opened or resolved; the running total sees these counts only, never the incidents.
+    """
+    unclear = reduce(Column.__or__, [RULES_BY_QUERY[name].hit() for name in CONTRADICTORY_DATES])
+    opened = F.struct(quarter_of("created_date").alias("quarter"), F.lit(1).alias("opened"), F.lit(0).alias("resolved"))
+    resolved = F.struct(quarter_of("resolved_date").alias("quarter"), F.lit(0).alias("opened"), F.lit(1).alias("resolved"))
+    so_far = Window.partitionBy("department", "business_unit").orderBy("quarter")
+    return (
+        incidents.where(F.col("created_date").isNotNull() & ~unclear)
+        .select("department", "business_unit", F.inline(F.array_compact(F.array(opened, F.when(F.col("resolved_date").isNotNull(), resolved)))))
+        .groupBy(*GROUP)
+        .agg(F.sum("opened").alias("opened"), F.sum("resolved").alias("resolved"))
+        .withColumn("open_at_end", F.sum(F.col("opened") - F.col("resolved")).over(so_far))
+    )
+
+
+def quarter_close_restatement(facts: Mapping[str, DataFrame], weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Each group's risk score now and as it stood when its quarter closed, with the late rows.
+
+    `facts` are the four enriched facts by name. A row is late if it was exported after the end of
+    its quarter (UTC). Punctual rows count in both scores, so both come from one KPI table with the
+    point of view as a further key. closing_score is null where all of a group came late.
+    """
+    seen = {}
+    for name, df in facts.items():
+        next_quarter = F.add_months(F.trunc(QUARTER_SOURCE[name], "quarter"), 3)
+        late = flag(F.unix_seconds("exported_at") >= F.unix_date(next_quarter).cast("bigint") * 86400)
+        seen[name] = df.withColumn("late", late)
+    views = F.explode(F.when(F.col("late"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    table = kpi_summary(**{name: df.withColumn("at_close", views) for name, df in seen.items()}, keys=(*GROUP, "at_close"))
+    score = risk_priority_score(weights)
+    scores = table.select(*GROUP, F.lit(0).cast("bigint").alias("late_rows"), F.when(F.col("at_close"), score).alias("closing_score"), F.when(~F.col("at_close"), score).alias("current_score"))
+    parts = [df.where("late").groupBy(*GROUP).agg(F.count(F.lit(1)).alias("late_rows")) for df in seen.values()]
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [scores, *parts])
+        .where(F.col("quarter").isNotNull())
+        .groupBy(*GROUP)
+        .agg(F.sum("late_rows").alias("late_rows"), F.max("closing_score").alias("closing_score"), F.max("current_score").alias("current_score"))
+        .where(F.col("current_score").isNotNull())
+        .withColumn("score_change", F.col("current_score") - F.col("closing_score"))
+    )

@@ -73,3 +73,19 @@ def upsert_latest(
     spark.range(1).select(F.lit(number + 1).cast("bigint").alias("snapshot")).write.mode("append").parquet(f"{path}/complete")
     current, _ = read_state(spark, path)
     return current
+
+
+def version_history(versions: DataFrame, key: str, version_col: str = "exported_at") -> DataFrame:
+    """The time span in which each state of an entity was valid: valid_from, valid_to, is_current.
+
+    `versions` has one row per key and `version_col`. A version equal to the one before it is no
+    change and continues its span.
+    """
+    values = F.struct(*[c for c in versions.columns if c not in (key, version_col)])
+    by_time = Window.partitionBy(key).orderBy(version_col)
+    changed = versions.withColumn("__same", values.eqNullSafe(F.lag(values).over(by_time))).where("NOT __same").drop("__same")
+    return (
+        changed.withColumnRenamed(version_col, "valid_from")
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )

@@ -45,12 +45,14 @@ class Outputs:
     """Layout of a run's outputs under one root folder.
 
     data/<name>: Parquet datasets between stages; tables/<name>: locations of catalog
-    tables; files/<name>: CSV exports for people and spreadsheets.
+    tables; files/<name>: CSV exports for people and spreadsheets, without the columns named in
+    `not_in_files`.
     """
 
     root: str
     database: str | None = None
     csv_exports: bool = True
+    not_in_files: tuple[str, ...] = ()
 
     def data(self, name: str) -> str:
         return f"{self.root}/data/{name}"
@@ -71,7 +73,7 @@ def publish(df: DataFrame, out: Outputs, name: str, as_file: bool = False) -> Da
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {out.database}")
     published = publish_table(df, out.table(name), out.location(name))
     if as_file and out.csv_exports:
-        write_csv(published, out.file(name))
+        write_csv(published.drop(*out.not_in_files), out.file(name))
     return published
 
 
@@ -79,7 +81,7 @@ def write_stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) ->
     """Write an intermediate dataset (and its CSV export) and return a reader of it."""
     write_parquet(df, out.data(name))
     if as_file and out.csv_exports:
-        write_csv(df.sparkSession.read.parquet(out.data(name)), out.file(name))
+        write_csv(df.sparkSession.read.parquet(out.data(name)).drop(*out.not_in_files), out.file(name))
     return df.sparkSession.read.parquet(out.data(name))
 
 
@@ -104,16 +106,18 @@ def security_kpi_batch(
     out: Outputs,
     as_of: dt.date = features.DEFAULT_AS_OF,
     file_format: str = "parquet",
+    alias_dir: str | None = None,
 ) -> DataFrame:
     """The whole chain; returns the published department-by-quarter KPI table in order.
 
-    `file_format` is that of the raw exports: "parquet" or "csv".
+    `file_format` is that of the raw exports: "parquet" or "csv". `alias_dir` holds the department
+    aliases if `raw_dir` does not.
 
     Outputs: the five cleaned tables, the quality summary and details, the department
     dimension, the four enriched facts and the KPI table (tables and CSV files).
     """
     _mark_run(spark, out, complete=False)
-    chain = KpiChain(spark, raw_dir, as_of=as_of, file_format=file_format)
+    chain = KpiChain(spark, raw_dir, as_of=as_of, file_format=file_format, alias_dir=alias_dir)
     clean, departments = _clean_stage(chain, out)
 
     dim = publish(department_dim(departments), out, "department_dim")
@@ -198,6 +202,15 @@ def management_reports_batch(
     )
 
 
+def csv_export_batch(spark: SparkSession, csv_dir: str, alias_dir: str, root: str) -> DataFrame:
+    """The whole chain from semicolon-separated exports to twelve CSV result files under `root`/files.
+
+    Such exports carry no export time, so the files have no such column either. Returns the KPI table.
+    """
+    out = Outputs(root, not_in_files=("exported_at",))
+    return security_kpi_batch(spark, csv_dir, out, file_format="csv", alias_dir=alias_dir)
+
+
 # An ad-hoc question over the published tables: exposure per region and quarter.
 REGION_QUARTER_EXPOSURE_SQL = """
 SELECT d.region,

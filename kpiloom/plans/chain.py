@@ -34,7 +34,8 @@ class KpiChain:
     """Lazy DataFrames of one run over the raw exports found in `base_dir`.
 
     `file_format` says how the exports are stored: "parquet", or "csv" for semicolon-separated
-    text with a header line.
+    text with a header line. `alias_dir` names another folder that holds department_aliases as a
+    Parquet table, for exports that come without it.
     """
 
     def __init__(
@@ -44,12 +45,14 @@ class KpiChain:
         as_of: dt.date = features.DEFAULT_AS_OF,
         weights: reports.ScoreWeights = reports.DEFAULT_WEIGHTS,
         file_format: str = "parquet",
+        alias_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
         self.weights = weights
         self.file_format = file_format
+        self.alias_dir = alias_dir
         self._clean: dict[str, DataFrame] = {}
         self._enriched: dict[str, DataFrame] = {}
         self._flagged: dict[str, DataFrame] = {}
@@ -69,6 +72,8 @@ class KpiChain:
     # departments ------------------------------------------------------------------
     @cached_property
     def aliases(self) -> DataFrame:
+        if self.alias_dir:
+            return alias_lookup(read_raw_table(self.spark, table_path(self.alias_dir, "department_aliases"), "department_aliases"))
         return alias_lookup(self.raw("department_aliases"))
 
     @cached_property

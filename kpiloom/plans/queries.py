@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiloom.operators import departments, features, kpi, profile, quality, reports
+from kpiloom.operators import departments, features, kpi, profile, quality, reports, state
 from kpiloom.operators.clean import DATE_COLUMNS, DECIMAL_COLUMNS, RAW_TABLE, WHOLE_COLUMNS
 from kpiloom.plans import batch
 from kpiloom.plans.chain import DATASETS, KpiChain
@@ -209,6 +209,19 @@ def open_findings_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.open_findings_aging(_chain(spark, base_dir).enriched("findings"))
 
 
+def incident_flow_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents opened, resolved and left open per department and quarter, each in its latest version."""
+    chain = _chain(spark, base_dir)
+    latest = state.latest_versions(chain.clean_values("incidents"), "incident_id")
+    return reports.incident_flow_by_quarter(features.enrich(latest, "incidents", chain.dim))
+
+
+def quarter_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far late exports moved each department's risk score after its quarter had closed."""
+    chain = _chain(spark, base_dir)
+    return reports.quarter_close_restatement({d: chain.enriched(d) for d in DATASETS})
+
+
 def incident_backlog_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open incidents per department and business unit, counted in bands of age."""
     return reports.incident_backlog_by_age_band(_chain(spark, base_dir).enriched("incidents"))
@@ -289,6 +302,11 @@ def orphan_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     return departments.orphan_departments(orphans)
 
 
+def department_spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest known name for every department the master does not know, to extend the aliases."""
+    return departments.department_spelling_suggestions(orphan_departments(spark, base_dir), _chain(spark, base_dir).dim)
+
+
 def _rule_query(rule_name: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         rule = quality.RULES_BY_QUERY[rule_name]
@@ -423,6 +441,16 @@ def finding_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return _state_query("findings", "finding_id")(spark, base_dir)
 
 
+def incident_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the incident export into the history table: every exported state and when it was valid.
+
+    All versions are kept beside the history, because a late one can turn its successor into a change.
+    """
+    root = job_root(spark, "history", base_dir)
+    versions = state.upsert_latest(spark, f"{root}/incident_versions", _chain(spark, base_dir).clean_values("incidents"), ["incident_id", "exported_at"])
+    return _written(state.version_history(versions, "incident_id"), base_dir, "incident_version_history")
+
+
 def _stream_query(job: str, raw_table: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         from kpiloom.streaming import streams

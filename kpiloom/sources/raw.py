@@ -71,13 +71,16 @@ def read_raw_csv(
 
     Every field is read as text. Headers are normalised and matched by name to the declared
     schema, so column order and header spelling in the file do not matter; exported_at may be
-    missing and is null then. `mode="FAILFAST"` rejects lines with the wrong number of fields.
+    missing and is null then. Quoted values may hold separators and line breaks, so a file is read
+    by one task: large exports should come as several files. `mode="FAILFAST"` rejects lines with
+    the wrong number of fields.
     """
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("escape", '"')
         .option("mode", mode)
+        .option("multiLine", True)
         .option("inferSchema", False)
         .csv(path)
     )
