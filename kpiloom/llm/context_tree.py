@@ -1,12 +1,10 @@
-"""Scores texts with context-tree weighting over the bytes of their words.
+"""Scores texts with context-tree weighting over the bytes of running text.
 
 Each byte is eight binary decisions. For each of them, every context of up to CONTEXT_BYTES
-preceding bytes of the word keeps how often 0 and 1 followed, with the Krichevsky-Trofimov
-estimate of the next bit. A context's weight against the longer ones below it is the ratio of
-the probabilities that they gave to the training corpus, so all depths are mixed by how well
-they predict. Contexts end at the start of a word. A word's probability is then its own, and
-the corpus is modelled through its distinct words and their counts. The longest context of all,
-the whole word, comes last: counts of whole words are mixed in, with the tree as their prior.
+preceding bytes keeps how often 0 and 1 followed, with the Krichevsky-Trofimov estimate of the
+next bit. A context's weight against the longer ones below it is the ratio of the probabilities
+that they gave to the training texts, so all depths are mixed by how well they predict. Contexts
+reach across spaces into the words before, and end only where the text starts.
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ CONTEXT_BYTES = 6
 END = b"\n"
 #: The commonest words are looked up in memory; all others are joined.
 COMMON_WORDS = 1 << 17
-#: Byte transitions that are held in memory at a time. More of them take more passes over the words.
-HELD_TRANSITIONS = 1_000_000
+#: Bytes of text whose transitions are counted and looked up together.
+CHUNK_BYTES = 16 << 20
 #: Added to each word's count in the base score.
 SMOOTHING = 0.1
 #: Distinct words that a task counts before it hands them on.
@@ -63,34 +61,34 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text"), "held_out").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _transitions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the words, with a space after each: up to CONTEXT_BYTES bytes before it and itself, and its word's index."""
-    texts = [w if w == END else w + b" " for w in words]
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    letters = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    depth = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    key = letters.astype(np.int64)
-    for back in range(1, CONTEXT_BYTES + 1):
-        near = depth >= back
-        key[near] |= letters[np.flatnonzero(near) - back].astype(np.int64) << (8 * back)
-    return key, owner
+def _transitions(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts and their ends: up to CONTEXT_BYTES bytes before it and itself, and its text's index.
 
+    Texts are their words (A-Z lower-cased) with a space between; what stands before a text counts as ends.
+    """
+    plain = [b" ".join((t or b"").lower().split()) for t in texts]
+    gap = END * CONTEXT_BYTES
+    letters = np.frombuffer(gap + gap.join(plain) + gap, dtype=np.uint8)
+    key = letters[CONTEXT_BYTES:].astype(np.int64)
+    for back in range(1, CONTEXT_BYTES + 1):
+        key |= letters[CONTEXT_BYTES - back : -back].astype(np.int64) << (8 * back)
+    sizes = np.array([len(t) for t in plain], dtype=np.int64)
+    scored = np.tile([True, False], len(plain))
+    return key[np.repeat(scored, np.stack([sizes + 1, np.full_like(sizes, CONTEXT_BYTES - 1)], axis=1).ravel())], np.repeat(np.arange(len(plain)), sizes + 1)
 
-def count_transitions(words: DataFrame) -> DataFrame:
-    """In how many distinct training words each byte follows each context: key (both in one number), n.
 
-    Distinct words foretell new ones better than running text does, in which a few words recur;
-    how often a word recurs is told by its own count.
-    """
+def count_transitions(chunks: DataFrame) -> DataFrame:
+    """How often each byte follows each context in a chunk's training texts: chunk, key (both in one number), n."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            key, owner = _transitions(list(batch["word"]))
-            found, at = np.unique(key, return_inverse=True)
-            yield pd.DataFrame({"key": found, "n": np.bincount(at, (batch["n"] > 0).to_numpy()[owner]).astype(np.int64)})
+    def run(chunk: pd.DataFrame) -> pd.DataFrame:
+        key, owner = _transitions(list(chunk["text"]))
+        key <<= 1
+        key |= chunk["held_out"].to_numpy(dtype=np.int64)[owner]
+        key.sort()
+        first = np.flatnonzero(np.diff(key >> 1, prepend=-1))
+        return pd.DataFrame({"chunk": chunk["chunk"].iloc[0], "key": key[first] >> 1, "n": np.add.reduceat(1 - (key & 1), first)})
 
-    return words.mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return chunks.groupBy("chunk").applyInPandas(run, "chunk long, key long, n long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -111,130 +109,176 @@ def _next_bit(zeros: np.ndarray, ones: np.ndarray, bit: np.ndarray) -> np.ndarra
     return (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1)
 
 
-def mixed_log10(key: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """log10 probability of each transition's byte after its context, mixed over all depths.
+def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cuts rows sorted by key between contexts; at most the 256 rows of one context are carried over."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            context = rows["key"].to_numpy() >> 8
+            cut = np.searchsorted(context, context[-1])
+            yield rows[:cut]
+            rest = rows[cut:]
+    if rest is not None:
+        yield rest
+
+
+def _bits(key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bit k of each last byte, where a new context or a new start of the byte begins, and each row's place among those."""
+    first = np.diff(key >> (8 - k), prepend=-1) != 0
+    return (key >> (7 - k)) & 1, np.flatnonzero(first), np.cumsum(first) - 1
 
-    Rows that share the last byte before must come together. `root` counts each byte over the whole
-    corpus. A context that training never saw adds nothing: the next shorter one speaks for it.
+
+def weigh_depth(counts: DataFrame, deepest: bool) -> DataFrame:
+    """Weighs the contexts of one length against the longer ones: key, n, w0 to w7, told.
+
+    `counts` has the transitions of that length with `n` and, in w0 to w7, the log weights of the
+    longer contexts for each bit. The new w0 to w7 are those of these contexts, each on the first
+    row that shares it, so that sums count it once. `told` packs for each bit the estimate, this
+    length's share against the longer ones, and whether training saw the context.
     """
-    total = np.zeros(len(key))
-    for k in range(8):
-        bit = (key >> (7 - k)) & 1
-        so_far = (1 << k) | ((key & 0xFF) >> (8 - k))
-        levels = []
-        for depth in range(1, CONTEXT_BYTES + 1):
-            node = ((key >> 8) & ((1 << (8 * depth)) - 1)) << 8 | so_far
-            nodes, at = np.unique(node, return_inverse=True)
-            ones = np.bincount(at, n * bit, len(nodes))
-            zeros = np.bincount(at, n, len(nodes)) - ones
-            levels.append((at, zeros, ones, _log_estimate(zeros, ones)))
-        at, zeros, ones, weighted = levels[-1]
-        mixed = _next_bit(zeros[at], ones[at], bit)
-        seen = (zeros + ones)[at] > 0
-        for depth in range(CONTEXT_BYTES - 2, -1, -1):
-            above, zeros, ones, own = levels[depth]
-            parent = np.zeros(len(weighted), dtype=np.int64)
-            parent[at] = above
-            below = np.bincount(parent, weighted, len(own))
-            share = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))  # of this depth against the longer contexts
-            estimate = _next_bit(zeros[above], ones[above], bit)
-            mixed = np.where(seen, share[above] * estimate + (1 - share[above]) * mixed, estimate)
-            weighted = np.logaddexp(own, below) - np.log(2)
-            at, seen = above, (zeros + ones)[above] > 0
-        # The empty context: the bytes of the whole corpus, for contexts that never occurred.
-        letters = np.arange(256)
-        group = (1 << k) | (letters >> (8 - k))
-        up = (letters >> (7 - k)) & 1
-        ones, every = np.bincount(group, root * up, 256), np.bincount(group, root, 256)
-        mixed = np.where(seen, mixed, _next_bit((every - ones)[so_far], ones[so_far], bit))
-        total += np.log10(mixed)
-    return total
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_contexts(batches):
+            if not len(rows):
+                continue
+            key, n = rows["key"].to_numpy(), rows["n"].to_numpy().astype(float)
+            told = np.empty((len(rows), 3, 8))
+            out = {"key": key, "n": rows["n"]}
+            for k in range(8):
+                bit, first, at = _bits(key, k)
+                every, ones = np.add.reduceat(n, first), np.add.reduceat(n * bit, first)
+                weighted = own = _log_estimate(every - ones, ones)
+                share = np.ones(len(first))
+                if not deepest:
+                    below = np.add.reduceat(rows[f"w{k}"].to_numpy(), first)
+                    share = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
+                    weighted = np.logaddexp(own, below) - np.log(2)
+                out[f"w{k}"] = np.zeros(len(rows))
+                out[f"w{k}"][first] = weighted
+                told[:, 0, k], told[:, 1, k], told[:, 2, k] = _next_bit((every - ones)[at], ones[at], bit), share[at], every[at] > 0
+            yield pd.DataFrame(out | {"told": [row.tobytes() for row in told]})
+
+    weights = ", ".join(f"w{k} double" for k in range(8))
+    by_context = counts.repartition(F.expr("shiftright(key, 8)")).sortWithinPartitions("key")
+    return by_context.mapInPandas(run, f"key long, n long, {weights}, told binary")
+
+
+def _mix(rows: DataFrame) -> DataFrame:
+    """Goes one context length down: key and `state`, from `told` and the `state` of the next shorter context.
+
+    For each bit, `state` packs the probability if no longer context is known, the part of it that
+    is settled, and the share that is left to longer contexts.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            estimate, share, seen = np.frombuffer(b"".join(batch["told"])).reshape(-1, 3, 8).transpose(1, 0, 2)
+            so_far, settled, left = np.frombuffer(b"".join(batch["state"])).reshape(-1, 3, 8).transpose(1, 0, 2)
+            state = np.stack([
+                np.where(seen, settled + left * estimate, so_far),
+                np.where(seen, settled + left * share * estimate, so_far),
+                np.where(seen, left * (1 - share), 0.0),
+            ], axis=1)
+            yield pd.DataFrame({"key": batch["key"], "state": [row.tobytes() for row in state]})
+
+    return rows.select("key", "told", "state").mapInPandas(run, "key long, state binary")
+
+
+def _shorter(depth: int) -> Column:
+    """The transition's key with only `depth` bytes of its context."""
+    return F.col("key").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
 
 
 def weigh_contexts(transitions: DataFrame) -> DataFrame:
-    """key, log10p: the model, with one row for each distinct transition of the corpus."""
-    root = np.zeros(256)
-    for row in transitions.groupBy((F.col("key") % 256).alias("letter")).agg(F.sum("n").alias("n")).collect():
-        root[row["letter"]] = row["n"]
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        key = group["key"].to_numpy()
-        return pd.DataFrame({"key": key, "log10p": mixed_log10(key, group["n"].to_numpy().astype(float), root)})
-
-    last_byte = F.expr("shiftright(key, 8) % 256")
-    return transitions.groupBy(last_byte).applyInPandas(run, "key long, log10p double")
-
-
-def score_words(words: DataFrame, model: DataFrame) -> DataFrame:
-    """Adds log10p to every word, from as many bounded slices of the model as it takes."""
-    slices = model.count() // HELD_TRANSITIONS + 1
-    words = words.withColumn("log10p", F.lit(0.0))
-    for k in range(slices):
-        held = model.where(F.pmod(F.xxhash64("key"), F.lit(slices)) == k).toArrow().sort_by("key")
-        known = words.sparkSession.sparkContext.broadcast((held["key"].to_numpy(), held["log10p"].to_numpy()))
-        del held
-
-        def run(batches: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
-            keys, values = known.value
-            for batch in batches:
-                if len(keys) and len(batch):
-                    key, owner = _transitions(list(batch["word"]))
-                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                    found = np.where(keys[at] == key, values[at], 0.0)
-                    batch["log10p"] += np.bincount(owner, found, len(batch))
-                yield batch
-
-        words = stored(words.mapInPandas(run, "word binary, n long, log10p double"), "word-scores")
-    return words
+    """key, log10p: the model, with one row for each distinct transition (key, n) of the corpus.
+
+    One aggregation for each context length sums counts and weights up to the shorter contexts, and
+    one join for each mixes them down again. No task needs more than a context's 256 bytes at once.
+    """
+    depths = {}
+    counts = transitions
+    for depth in range(CONTEXT_BYTES, -1, -1):
+        depths[depth] = stored(weigh_depth(counts, depth == CONTEXT_BYTES), f"contexts-{depth}")
+        counts = depths[depth].groupBy(_shorter(depth - 1).alias("key")).agg(F.sum("n").alias("n"), *[F.sum(f"w{k}").alias(f"w{k}") for k in range(8)]) if depth else counts
+    start = np.stack([np.full(8, 0.5), np.zeros(8), np.ones(8)]).tobytes()
+    mixed = _mix(depths[0].withColumn("state", F.lit(start)))
+    for depth in range(1, CONTEXT_BYTES + 1):
+        above = mixed.withColumnRenamed("key", "above")
+        mixed = _mix(depths[depth].withColumn("above", _shorter(depth - 1)).join(above, "above"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = np.frombuffer(b"".join(batch["state"])).reshape(-1, 3, 8)[:, 0]
+            yield pd.DataFrame({"key": batch["key"], "log10p": np.log10(bits).sum(axis=1)})
+
+    return mixed.mapInPandas(run, "key long, log10p double")
+
+
+def add_scores(chunks: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id, text, held_out, score: the sum over each text's transitions, from `known` (chunk, key, log10p)."""
+
+    def run(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("key")
+        keys, values = known["key"].to_numpy().astype(np.uint64), known["log10p"].to_numpy()
+        texts, scores = list(chunk["text"]), []
+        for k in range(0, len(texts), 256):
+            key, owner = _transitions(texts[k : k + 256])
+            # Sorted with the text's index in the low byte, neighbours are found next to each other.
+            packed = np.sort(key.astype(np.uint64) << np.uint64(8) | owner.astype(np.uint64))
+            found = values[np.searchsorted(keys, packed >> np.uint64(8))]
+            scores.append(np.bincount((packed & np.uint64(255)).astype(np.int64), found, len(texts[k : k + 256])))
+        return chunk[["doc_id", "text", "held_out"]].assign(score=np.concatenate(scores) if scores else np.zeros(0))
+
+    return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(run, "doc_id long, text binary, held_out boolean, score double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
     Learns from all documents that are not held out and scores all. `score` is the model's log10
-    probability of the text's words and its end, `base_score` that of smoothed word counts.
+    probability of the text's words in their order and its end, `base_score` that of smoothed word counts.
     Null texts count as empty and consist of their end alone. Each repeated row is scored.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out(F.col("doc_id")).alias("held_out"))
     counted = stored(count_words(docs), "word-counts")
     n_train, n_distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model = stored(weigh_contexts(stored(count_transitions(counted), "transitions")), "context-tree")
+    n_chunks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
+    chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
+    transitions = stored(count_transitions(chunks), "transitions")
+    model = stored(weigh_contexts(transitions.groupBy("key").agg(F.sum("n").alias("n"))), "context-tree")
+    scored = add_scores(chunks, transitions.select("chunk", "key").join(model, "key"))
     base = F.log10((F.col("n") + SMOOTHING) / (n_train + SMOOTHING * (n_distinct + 1)))
-    # As many words are held to be new as were distinct in training; the tree spreads them over all words.
-    whole_word = F.log10((F.col("n") + n_distinct * F.pow(F.lit(10.0), "log10p")) / (n_train + n_distinct)) if n_train else F.col("log10p")
-    words = stored(score_words(counted, model).withColumns({"base": base, "log10p": whole_word}), "word-scores")
+    words = stored(counted.withColumn("base", base), "word-scores")
     top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     common = docs.sparkSession.sparkContext.broadcast((
         {w: k for k, w in enumerate(top["word"].to_pylist())},
-        np.stack([top["base"].to_numpy(), top["log10p"].to_numpy(), top["n"].to_numpy() > 0], axis=1),
+        np.stack([top["base"].to_numpy(), top["n"].to_numpy() > 0], axis=1),
     ))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, values = common.value
         for batch in batches:
             rows = []
-            for doc_id, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"], strict=True):
+            for doc_id, text, held, score in zip(batch["doc_id"], batch["text"], batch["held_out"], batch["score"], strict=True):
                 words = (text or b"").lower().split()
                 words.append(END)
                 at = np.array([place.get(w, -1) for w in words])
-                base, score, known = values[at[at >= 0]].sum(axis=0)
+                base, known = values[at[at >= 0]].sum(axis=0)
                 rare = [words[k] for k in np.flatnonzero(at < 0)]
                 rows.append((doc_id, held, len(words), len(text or b""), int(known), base, score, rare))
             yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_bytes", "n_known", "base", "score", "rare"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_bytes long, n_known long, base double, score double, rare array<binary>"
-    first = docs.mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id())
+    first = scored.mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id())
     whole = ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "n_known", "base", "score"]
     rare = first.select(*whole, F.explode_outer("rare").alias("word"))
-    found = rare.join(words.select("word", "n", F.col("base").alias("word_base"), "log10p"), "word", "left")
-    summed = found.groupBy(*whole).agg(
-        F.count_if(F.col("n") > 0).alias("more_known"), F.coalesce(F.sum("word_base"), F.lit(0.0)).alias("more_base"), F.coalesce(F.sum("log10p"), F.lit(0.0)).alias("more_score")
-    )
-    score = F.col("score") + F.col("more_score")
+    found = rare.join(words.select("word", "n", F.col("base").alias("word_base")), "word", "left")
+    summed = found.groupBy(*whole).agg(F.count_if(F.col("n") > 0).alias("more_known"), F.coalesce(F.sum("word_base"), F.lit(0.0)).alias("more_base"))
     return summed.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("more_base")).alias("base_score"), score.alias("score"),
-        (-score / F.log10(F.lit(2.0)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        (F.col("base") + F.col("more_base")).alias("base_score"), "score",
+        (-F.col("score") / F.log10(F.lit(2.0)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )
 
 

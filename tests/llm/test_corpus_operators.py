@@ -118,13 +118,24 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
 
 
-def test_bytes_of_any_context_sum_to_one():
-    seen, _ = context_tree._transitions([b"the", b"then", b"a"])
-    context = int(seen[2]) & ~0xFF
-    key = np.concatenate([seen, np.array([context | b for b in range(256)])])
-    n = np.concatenate([np.ones(len(seen)), np.zeros(256)])
-    root = np.bincount(seen & 0xFF, minlength=256).astype(float)
-    assert np.isclose((10.0 ** context_tree.mixed_log10(key, n, root)[len(seen):]).sum(), 1.0)
+def test_bytes_of_any_context_sum_to_one(spark):
+    seen, _ = context_tree._transitions([b"the then", b"a"])
+    rows = {int(k): 0 for c in set(seen >> 8) for k in (int(c) << 8) + np.arange(256)}
+    for k in seen:
+        rows[int(k)] += 1
+    model = context_tree.weigh_contexts(spark.createDataFrame(list(rows.items()), "key long, n long"))
+    sums = [r["p"] for r in model.groupBy(F.expr("shiftright(key, 8)")).agg(F.sum(F.pow(F.lit(10.0), "log10p")).alias("p")).collect()]
+    assert len(sums) == len(set(seen >> 8)) and np.allclose(sums, 1.0)
+
+
+def test_word_order_counts_in_scores(spark):
+    # Phrases made up for this test; the last two documents are held out.
+    held = spark.range(2000).where(context_tree.held_out(F.col("id"))).limit(2).collect()
+    phrase = "red fox ran off to see old sea "
+    rows = [(5000 + k, phrase * 5) for k in range(30)] + [(held[0]["id"], phrase), (held[1]["id"], " ".join(sorted(phrase.split())))]
+    scores = {r["doc_id"]: r for r in context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    right, shuffled = (scores[h["id"]] for h in held)
+    assert np.isclose(right["base_score"], shuffled["base_score"]) and right["score"] > shuffled["score"] + 1
 
 
 def test_scores_of_odd_and_empty_tables(spark, docs):
