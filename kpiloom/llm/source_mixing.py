@@ -1,42 +1,61 @@
 """Interleaves the blocks of all sources by target weight, as a fair scheduler would.
 
-Each source's documents form blocks. In a cycle of L slots a source with k blocks must place
-block j between slot floor(j L / k), its release, and ceil((j + 1) L / k), its deadline. Taking
-the released block with the earliest deadline for each slot meets every deadline, so no source
-is ever a whole block ahead of or behind its share. Cycles repeat, so one cycle is planned for
-each set of sources that still have blocks, and documents look up their slot.
+Each source's documents form blocks. If all sources flowed at once, each at the rate of its weight
+among those that still have blocks, a block would start and end at certain slots: its release and
+its deadline. Giving each slot to the released block with the earliest deadline meets every
+deadline, so no source is ever a whole block ahead of or behind its share, however small it is.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate, islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.llm.storage import documents
+from kpiloom.llm.storage import documents, new_folder
 
-#: Slots of a cycle: weights are kept to this fraction, with one slot at least.
-CYCLE_SLOTS = 200
 BLOCK_DOCUMENTS = 100
 #: Rows that are ranked together when documents are dealt into blocks.
 BUCKET_ROWS = 1000
-#: The plan is broadcast up to this many sources (some megabytes) and joined by a shuffle beyond.
-BROADCAST_SOURCES = 200
-
-#: Picks the next block: [deadline, source] of the released block with the earliest deadline.
-PLAN_CYCLE = """
-aggregate(
-  sequence(0, slots - 1),
-  struct(transform(active, x -> 0) AS done, cast(array() AS array<struct<source: string, turn: int, slot: int, release: int, deadline: int>>) AS plan),
-  (state, t) -> transform(array(array_min(filter(
-      transform(active, (x, i) -> struct(
-        cast(ceil((state.done[i] + 1) * slots / x.share) AS int) AS deadline, i AS i,
-        cast(floor(state.done[i] * slots / x.share) AS int) AS release)),
-      c -> c.release <= t AND state.done[c.i] < active[c.i].share))),
-    next -> struct(
-      transform(state.done, (n, i) -> if(i = next.i, n + 1, n)) AS done,
-      array_append(state.plan, struct(active[next.i].source AS source, state.done[next.i] AS turn, t AS slot, next.release AS release, next.deadline AS deadline)) AS plan))[0],
-  state -> state.plan)
-"""
+#: The sources' sizes are broadcast up to this many sources and joined by a shuffle beyond.
+BROADCAST_SOURCES = 10_000
+#: Slots that are planned before they are written.
+PLANNED_SLOTS = 500_000
+PLAN = pa.schema([("source", pa.string()), *[(name, pa.int64()) for name in ("block", "slot", "release", "deadline")]])
+
+
+def plan_slots(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(source's index, block, slot, release, deadline) for every slot in turn; memory grows with the sources only."""
+    ends = sorted((n / w, n, w) for n, w in zip(blocks, weights, strict=True))
+    times = [e for e, _, _ in ends]
+    done = [0, *accumulate(n for _, n, _ in ends)]
+    rates = [*accumulate((w for _, _, w in reversed(ends)), initial=0.0)][::-1]
+
+    def flowed(time: float) -> float:
+        """Blocks of all sources that have flowed by then."""
+        k = bisect_right(times, time)
+        return done[k] + time * rates[k]
+
+    def window(i: int, block: int) -> tuple[int, int, int, int]:
+        return math.floor(flowed(block / weights[i])), math.ceil(flowed((block + 1) / weights[i])), i, block
+
+    waiting = [window(i, 0) for i in range(len(blocks))]
+    heapq.heapify(waiting)
+    released: list[tuple[int, int, int, int]] = []
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not released):
+            release, deadline, i, block = heapq.heappop(waiting)
+            heapq.heappush(released, (deadline, i, block, release))
+        deadline, i, block, release = heapq.heappop(released)
+        yield i, block, slot, release, deadline
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, window(i, block + 1))
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -45,7 +64,7 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """Adds a struct column `mix` to every document: block, cycle, slot, release, deadline.
+    """Adds a struct column `mix` to every document: block, slot, release, deadline.
 
     Reading the documents by mix.slot gives the mixture. Every document appears once; when a
     source runs out, the others go on in the proportion of their weights. `weights` has a source
@@ -54,30 +73,24 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_documen
     """
     exponent_weights = weights if weights is not None else tempered_weights(docs)
     wanted = exponent_weights.select(F.struct("source").alias("of"), F.col("weight").cast("double").alias("weight"))
-    sources = (
-        docs.groupBy(F.struct("source").alias("of")).agg(F.count(F.lit(1)).alias("n"))
-        .join(wanted, "of", "left")
-        .agg(F.sort_array(F.collect_list(F.struct("of.source", "n", F.greatest("weight", F.lit(0.0)).alias("weight")))).alias("every"))
-        .withColumn("total", F.expr("greatest(aggregate(every, 0D, (a, x) -> a + coalesce(x.weight, 0D)), 1e-300)"))
-        .withColumn("every", F.expr(f"transform(every, x -> struct(x.source, x.n, greatest(1, cast(round({CYCLE_SLOTS} * coalesce(x.weight, 0D) / total) AS int)) AS share))"))
-        .withColumn("every", F.expr(f"transform(every, x -> struct(x.source, x.n, x.share, greatest(1L, cast(round(x.n / (x.share * {block_documents})) AS bigint)) AS cycles))"))
-    )
-    # One phase for each moment at which sources run out; `since` and `until` count cycles.
-    phases = (
-        sources.select("every", F.expr("sort_array(array_distinct(transform(every, x -> x.cycles)))").alias("ends"))
-        .select("every", "ends", F.posexplode("ends").alias("k", "until"))
-        .withColumn("since", F.expr("coalesce(get(ends, k - 1), 0L)"))
-        .withColumn("active", F.expr("filter(every, x -> x.cycles > since)"))
-        .withColumn("slots", F.expr("aggregate(active, 0, (a, x) -> a + x.share)"))
-        .withColumn("before", F.expr("aggregate(every, 0L, (a, x) -> a + x.share * least(x.cycles, since))"))
-    )
-    plan = phases.select("since", "until", "before", "slots", F.explode(F.expr(PLAN_CYCLE)).alias("p")).select(
-        F.struct("p.source").alias("of"), "since", "until", "before", "slots", "p.turn", "p.slot", "p.release", "p.deadline"
-    )
-    shares = sources.select(F.explode("every").alias("s")).select(F.struct("s.source").alias("of"), "s.share", (F.col("s.share") * F.col("s.cycles")).alias("blocks"))
-    few = docs.select("source").distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    if few:
-        plan, shares = F.broadcast(plan), F.broadcast(shares)
+    counted = docs.groupBy(F.struct("source").alias("of")).agg(F.count(F.lit(1)).alias("n")).join(wanted, "of", "left")
+    sources = counted.select("of.source", "weight", F.greatest(F.lit(1), F.round(F.col("n") / block_documents)).cast("long").alias("blocks"))
+
+    every = sources.orderBy("source").toPandas()
+    given = every["weight"].where(every["weight"] > 0).astype(float)
+    slots = plan_slots(given.fillna(given.min()).fillna(1.0).tolist(), every["blocks"].tolist())
+    names, path = every["source"].tolist(), new_folder(docs.sparkSession, "mixing-plan")
+    some = [(names[i], *rest) for i, *rest in islice(slots, PLANNED_SLOTS)]
+    while True:
+        columns = pa.table([*zip(*some, strict=True)] or [[]] * 5, schema=PLAN)
+        docs.sparkSession.createDataFrame(columns).coalesce(1).write.mode("append").parquet(path)
+        some = [(names[i], *rest) for i, *rest in islice(slots, PLANNED_SLOTS)]
+        if not some:
+            break
+    plan = docs.sparkSession.read.parquet(path).select(F.struct("source").alias("of"), "block", "slot", "release", "deadline")
+    shares = sources.select(F.struct("source").alias("of"), "blocks")
+    if len(every) <= BROADCAST_SOURCES:
+        shares = F.broadcast(shares)
 
     n_buckets = max(1, docs.count() // BUCKET_ROWS)
     spread = F.xxhash64("doc_id")
@@ -88,13 +101,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_documen
         .withColumn("place", place)
         .join(shares, "of")
         .withColumn("block", F.floor(F.col("place") * F.col("blocks")))
-        .withColumn("cycle", F.floor(F.col("block") / F.col("share")))
-        .withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
     )
-    found = dealt.join(plan, ["of", "turn"]).where("cycle >= since AND cycle < until")
-    start = F.expr("before + (cycle - since) * slots")
-    mix = F.struct("block", "cycle", (start + F.col("slot")).alias("slot"), (start + F.col("release")).alias("release"), (start + F.col("deadline")).alias("deadline"))
-    return found.select("row.*", mix.alias("mix"))
+    return dealt.join(plan, ["of", "block"]).select("row.*", F.struct("block", "slot", "release", "deadline").alias("mix"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import zlib
@@ -103,6 +104,19 @@ def test_mixing_keeps_every_source_within_a_block_of_its_share(docs):
     assert len({(r["source"], r["block"]) for r in rows}) == len({r["slot"] for r in rows})
 
 
+@pytest.mark.parametrize("others", [19, 1000])
+def test_mixing_does_not_drift_from_the_wanted_weights(others):
+    weights = [(others / 2) ** 0.5] + [1.0] * others
+    blocks = [math.ceil(40 * w) for w in weights]
+    placed, total = [0] * len(weights), sum(weights)
+    for i, block, slot, release, deadline in source_mixing.plan_slots(weights, blocks):
+        assert block == placed[i] and release <= slot < deadline
+        placed[i] += 1
+        if slot < 39 * total:
+            assert abs(placed[0] - (slot + 1) * weights[0] / total) < 1
+    assert placed == blocks
+
+
 def test_url_rules_equal_plain_matching(spark):
     urls = [None, "", "no scheme", "http://EXAMPLE.com/en/1", "https://www.example.com/en/a?x", "http://a.example.com/fr/", "http://x.net/es/", "http://x.net/es", "http://net/fr/#a", "http://notexample.com/en/", "ftp://example.com", "http://x.org/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
