@@ -32,8 +32,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the documents: doc_id, n_tokens, ids and the text that the ids decode to."""
-    return trie_bpe.encode_and_decode(docs, trie_bpe.read_vocabulary("word_bpe_49k.json"))
+    """Encodes the documents: doc_id, n_tokens, ids, the text that the ids decode to, and the mixing slot.
+
+    Files of a table are read in any order, so the slot is what tells the mixture. Rows that share
+    a doc_id get the first slot of them.
+    """
+    of = F.struct("doc_id").alias("of")  # equal for null ids too
+    slots = source_mixing.mix_sources(docs.select("doc_id", "source")).groupBy(of).agg(F.min("mix.slot").alias("slot"))
+    encoded = trie_bpe.encode_and_decode(docs, trie_bpe.read_vocabulary("word_bpe_49k.json"))
+    return encoded.withColumn("of", of).join(slots, "of").drop("of")
 
 
 STAGES = [

@@ -195,3 +195,8 @@ def test_pipeline_keeps_columns_and_one_copy(spark):
         assert kept.columns == docs.columns
         docs = corpus_pipeline.stored(kept, "stage")
     assert exact_dedup.find_exact_copies(docs).where("NOT kept").count() == 0
+    encoded = corpus_pipeline.encode(spark, docs, base).collect()
+    slots = {}
+    for r in source_mixing.mix_sources(docs).select("doc_id", "mix.slot").collect():
+        slots[r["doc_id"]] = min(r["slot"], slots.get(r["doc_id"], r["slot"]))
+    assert len(encoded) == docs.count() and all(r["slot"] == slots[r["doc_id"]] for r in encoded)
