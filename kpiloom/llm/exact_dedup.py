@@ -45,9 +45,9 @@ def find_exact_copies(docs: DataFrame, content_hash: Callable[[Column], Column]
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """The documents that stay, with all their columns; of rows that repeat a doc_id with its text, one."""
     marked = _marked(docs.select(F.struct("*").alias("row"), "doc_id", "text"), F.md5)
-    return marked.where("kept").select("row.*")
+    return marked.where("kept").dropDuplicates(["doc_id", "content_key", "text_sha256"]).select("row.*")
 
 
 def _marked(docs: DataFrame, content_hash: Callable[[Column], Column]) -> DataFrame:

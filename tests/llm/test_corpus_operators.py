@@ -82,6 +82,11 @@ def test_exact_copies_even_when_hashes_collide(docs, content_hash):
     assert exact_dedup.drop_exact_copies(docs).columns == docs.columns
 
 
+def test_a_table_loaded_twice_loses_its_second_copy(docs):
+    once = exact_dedup.drop_exact_copies(docs)
+    assert sorted(exact_dedup.drop_exact_copies(docs.union(docs)).collect(), key=str) == sorted(once.collect(), key=str)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_near_copies_equal_brute_force(docs, size, percent):
     sets = {}
