@@ -26,11 +26,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{APP_FOLDER}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
-    """Writes the rows once and returns a reader of them, which cuts the lineage."""
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+#: Removes a query's shuffle files at its end instead of when the driver next collects garbage.
+FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, codec: str = "zstd", keep_shuffles: bool = True) -> DataFrame:
+    """Writes the rows once and returns a reader of them, which cuts the lineage.
+
+    Without `keep_shuffles`, the disk that the shuffles behind the rows took is free right afterwards.
+    """
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(FILE_CLEANUP, "false")
+    spark.conf.set(FILE_CLEANUP, before if keep_shuffles else "true")
+    try:
+        df.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(FILE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
