@@ -9,8 +9,9 @@ own: their queries write them and return a reader of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kpiloom.operators import departments, features, kpi, profile, quality, reports, state
+from kpiloom.operators import departments, features, incremental, kpi, profile, quality, reports, state
 from kpiloom.operators.clean import DATE_COLUMNS, DECIMAL_COLUMNS, RAW_TABLE, WHOLE_COLUMNS
 from kpiloom.plans import batch
 from kpiloom.plans.chain import DATASETS, KpiChain
@@ -451,6 +452,20 @@ def incident_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return _written(state.version_history(versions, "incident_id"), base_dir, "incident_version_history")
 
 
+def incremental_kpi_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The KPI table from stored sums, after counting in the exports year by year, as they arrived.
+
+    Each incident and finding counts once, in its latest version. Exports counted before change nothing.
+    """
+    chain, store = _chain(spark, base_dir), job_root(spark, "kpi_sums", base_dir)
+    facts = {d: chain.clean_values(d).withColumn("__year", F.year("exported_at")) for d in DATASETS}
+    years = {r[0] for df in facts.values() for r in df.select("__year").distinct().collect()}
+    for year in sorted(years, key=str):
+        arrived = {d: df.where(F.col("__year").eqNullSafe(F.lit(year))).drop("__year") for d, df in facts.items()}
+        incremental.apply_exports(spark, store, arrived)
+    return _published(incremental.current_kpis(incremental.stored_sums(spark, store), chain.dim), base_dir, "current_kpis", as_file=False)
+
+
 def _stream_query(job: str, raw_table: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         from kpiloom.streaming import streams
