@@ -310,6 +310,12 @@ CONTRADICTORY_DATES = (
 )
 
 
+def tells_when_open() -> Column:
+    """Whether an incident's dates and status say from when to when it was open."""
+    unclear = reduce(Column.__or__, [RULES_BY_QUERY[name].hit() for name in CONTRADICTORY_DATES])
+    return F.col("created_date").isNotNull() & ~unclear
+
+
 def incident_flow_by_quarter(incidents: DataFrame) -> DataFrame:
     """Incidents opened, resolved and still open at the end of each quarter, per department.
 
@@ -317,12 +323,11 @@ def incident_flow_by_quarter(incidents: DataFrame) -> DataFrame:
     contradictory dates are left out. A group has a row for each quarter in which something was
     opened or resolved; the running total sees these counts only, never the incidents.
     """
-    unclear = reduce(Column.__or__, [RULES_BY_QUERY[name].hit() for name in CONTRADICTORY_DATES])
     opened = F.struct(quarter_of("created_date").alias("quarter"), F.lit(1).alias("opened"), F.lit(0).alias("resolved"))
     resolved = F.struct(quarter_of("resolved_date").alias("quarter"), F.lit(0).alias("opened"), F.lit(1).alias("resolved"))
     so_far = Window.partitionBy("department", "business_unit").orderBy("quarter")
     return (
-        incidents.where(F.col("created_date").isNotNull() & ~unclear)
+        incidents.where(tells_when_open())
         .select("department", "business_unit", F.inline(F.array_compact(F.array(opened, F.when(F.col("resolved_date").isNotNull(), resolved)))))
         .groupBy(*GROUP)
         .agg(F.sum("opened").alias("opened"), F.sum("resolved").alias("resolved"))
@@ -355,3 +360,70 @@ def quarter_close_restatement(facts: Mapping[str, DataFrame], weights: ScoreWeig
         .where(F.col("current_score").isNotNull())
         .withColumn("score_change", F.col("current_score") - F.col("closing_score"))
     )
+
+
+def resolution_time_survival(incidents: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Median days to resolve an incident per group, with those still open counted as open so far.
+
+    `incidents` holds one enriched row per incident. The Kaplan-Meier estimator multiplies, day by
+    day, the share of the incidents observed that long which stay open on that day. A group where half
+    never get resolved has no median. Rows are first counted per duration, so the running totals see
+    at most one row for each day, however many incidents a department has.
+    """
+    resolved = F.col("resolved_date").isNotNull()
+    observed = incidents.where(tells_when_open() & (resolved | (F.col("created_date") <= F.lit(as_of))))
+    days = observed.groupBy(*GROUP, F.datediff(F.coalesce("resolved_date", F.lit(as_of)), "created_date").alias("days")).agg(
+        F.count(F.lit(1)).alias("ending"), F.count_if(resolved).alias("resolved")
+    )
+    group = Window.partitionBy(*GROUP)
+    observed_as_long = F.sum("ending").over(group.orderBy(F.col("days").desc()))
+    still_open = F.product(1 - F.col("resolved") / F.col("observed")).over(group.orderBy("days"))
+    return (
+        days.withColumn("observed", observed_as_long)
+        .withColumn("still_open", still_open)
+        .groupBy(*GROUP)
+        .agg(
+            F.sum("ending").alias("incidents"),
+            F.sum(F.col("ending") - F.col("resolved")).alias("unresolved"),
+            F.min(F.when(F.col("still_open") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"),
+        )
+    )
+
+
+#: Levels of the roll-up with the columns that each adds to the one above.
+LEVELS = {"all": None, "region": "region", "business_unit": "business_unit", "department": "department"}
+
+
+def kpi_rollup(incidents: DataFrame, awareness: DataFrame, patch: DataFrame) -> DataFrame:
+    """Incident, phishing and patch figures by region, business unit and department, per quarter and overall.
+
+    Each fact is summed to its finest groups once; all levels are then totals of these few rows, so
+    every level agrees with the one above. Percentages come from a group's own sums.
+    """
+    columns = [c for c in LEVELS.values() if c]
+    finest = [*columns, "quarter"]
+    sums = [
+        incidents.groupBy(*finest).agg(F.count(F.lit(1)).alias("total_incidents"), F.count_if("sla_breach_flag").alias("sla_breaches")),
+        awareness.groupBy(*finest).agg(F.sum("emails_sent").alias("emails_sent"), F.sum("failures").alias("failures")),
+        patch.groupBy(*finest).agg(F.sum("assets_total").alias("assets_total"), F.sum("assets_compliant").alias("assets_compliant")),
+    ]
+    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums)
+    sets = [[*columns[:k], *quarter] for k in range(len(LEVELS)) for quarter in ([], ["quarter"])]
+    total = counted.groupingSets(sets, *finest).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in finest],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total_incidents", "sla_breaches")],
+        *[F.sum(c).alias(c) for c in ("emails_sent", "failures", "assets_total", "assets_compliant")],
+    )
+    level = F.lit("all")
+    for name, column in LEVELS.items():
+        level = F.when(F.col(f"by_{column}"), F.lit(name)).otherwise(level) if column else level
+
+    def percent(part: str, whole: str) -> Column:
+        return rnd(F.lit(100.0) * safe_div(part, whole), 1)
+
+    return total.select(
+        level.alias("level"), (~F.col("by_quarter")).alias("all_quarters"), *finest,
+        "total_incidents", "sla_breaches", percent("sla_breaches", "total_incidents").alias("sla_breach_rate_pct"),
+        "emails_sent", "failures", percent("failures", "emails_sent").alias("fail_rate_pct"),
+        "assets_total", "assets_compliant", percent("assets_compliant", "assets_total").alias("calculated_compliance_rate_pct"),
+    )

@@ -217,6 +217,19 @@ def incident_flow_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.incident_flow_by_quarter(features.enrich(latest, "incidents", chain.dim))
 
 
+def resolution_time_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median days to resolve per department and quarter, without the bias of leaving out open incidents."""
+    chain = _chain(spark, base_dir)
+    latest = state.latest_versions(chain.clean_values("incidents"), "incident_id")
+    return reports.resolution_time_survival(features.enrich(latest, "incidents", chain.dim))
+
+
+def kpi_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals for every management level, from the whole company down to a department, per quarter and overall."""
+    chain = _chain(spark, base_dir)
+    return reports.kpi_rollup(*[chain.enriched(d) for d in ("incidents", "awareness", "patch")])
+
+
 def quarter_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far late exports moved each department's risk score after its quarter had closed."""
     chain = _chain(spark, base_dir)
@@ -472,8 +485,8 @@ def _stream_query(job: str, raw_table: str):
 
         root = job_root(spark, f"stream_{job}", base_dir)
         paths = streams.StreamPaths(checkpoint=f"{root}/checkpoint", result=f"{root}/result")
-        fn = getattr(streams, job)
-        return fn(spark, base_dir, base_dir, paths, file_glob=f"{raw_table}.parquet")
+        landing_dir, file_glob = streams.landing_place(spark, base_dir, raw_table)
+        return getattr(streams, job)(spark, landing_dir, base_dir, paths, file_glob)
 
     return run
 
@@ -491,3 +504,13 @@ def open_incidents_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def findings_kpi_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open-critical and high-risk finding counts per group kept current by a streaming query."""
     return _stream_query("findings_kpi_stream", "findings")(spark, base_dir)
+
+
+def sla_breach_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert for each incident that went 24 hours without a response, raised while incidents stream in."""
+    from kpiloom.streaming import alerts, streams
+
+    root = job_root(spark, "stream_sla_breach_alerts", base_dir)
+    landing_dir, file_glob = streams.landing_place(spark, base_dir, "incidents")
+    exports = streams.read_export_stream(spark, landing_dir, "incidents", file_glob)
+    return alerts.sla_breach_alerts(exports, _chain(spark, base_dir).aliases, streams.StreamPaths(f"{root}/checkpoint", f"{root}/result"))

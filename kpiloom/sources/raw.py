@@ -45,10 +45,11 @@ def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     ' Created Date' in the file is created_date here. Business fields are read as text, whatever
     the file holds. Raises if a declared column is missing.
     """
-    return _declared_columns(spark.read.parquet(path), table, path)
+    return declared_columns(spark.read.parquet(path), table, path)
 
 
-def _declared_columns(raw: DataFrame, table: str, path: str, optional: tuple[str, ...] = ()) -> DataFrame:
+def declared_columns(raw: DataFrame, table: str, path: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """The declared columns of a table, in order, found by normalised header in whatever was read from `path`."""
     from kpiloom.operators.clean import clean_header
 
     found: dict[str, int] = {}
@@ -84,4 +85,4 @@ def read_raw_csv(
         .option("inferSchema", False)
         .csv(path)
     )
-    return _declared_columns(raw, table, path, optional=("exported_at",))
+    return declared_columns(raw, table, path, optional=("exported_at",))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kpiloom.operators import features, kpi, quality
 from kpiloom.operators.clean import alias_lookup, clean_departments, clean_values
 from kpiloom.operators.departments import department_dim
-from kpiloom.sources.raw import RAW_SCHEMAS, read_raw_table
+from kpiloom.sources.raw import RAW_SCHEMAS, declared_columns, read_raw_table
 
 
 GROUP_COLUMNS = "department string, business_unit string, quarter string"
@@ -42,17 +42,29 @@ def read_export_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """An unbounded stream of raw export files in `landing_dir`, read as declared text.
+    """An unbounded stream of raw export files in `landing_dir`, as text under the declared columns.
 
     `file_glob` restricts the stream to matching file names (for a folder holding several
-    tables); `max_files_per_trigger` bounds each micro-batch.
+    tables); `max_files_per_trigger` bounds each micro-batch. Columns are found by their normalised
+    headers, as in the batch reader; the files that are there when the stream starts tell the spelling.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    glob = {"pathGlobFilter": file_glob} if file_glob else {}
+    try:
+        schema = spark.read.options(**glob).parquet(landing_dir).schema
+    except AnalysisException:  # nothing has landed yet
+        schema = RAW_SCHEMAS[table]
+    reader = spark.readStream.schema(schema).options(**glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return declared_columns(reader.parquet(landing_dir), table, landing_dir)
+
+
+def landing_place(spark: SparkSession, exports_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder and file name pattern under which a stream finds `<table>.parquet`, be it one file or a folder of them."""
+    name = f"{table}.parquet"
+    path = f"{exports_dir.rstrip('/')}/{name}"
+    files = spark.read.schema(RAW_SCHEMAS[table]).parquet(path).inputFiles()
+    return (exports_dir, name) if files and files[0].endswith(f"/{name}") else (path, None)
 
 
 def _departments(spark: SparkSession, departments_dir: str) -> tuple[DataFrame, DataFrame]:
