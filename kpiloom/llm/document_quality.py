@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm.storage import documents, stored
+from kpiloom.llm.storage import documents, first_by_hash, stored, text_key
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
@@ -72,17 +72,17 @@ def text_counts(text: bytes | None) -> tuple:
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
-    """doc_id with the counts and shares of its whole text; null counts as a text without words."""
+    """doc_id with the counts and shares of its whole text, and text_key, the text's MD5; null counts as empty."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [text_counts(t) for t in batch["text"]]
             out = pd.DataFrame(rows, columns=[*COUNTS, *SHARES])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
+            yield out.assign(text_key=batch["text_key"].to_numpy())
 
-    schema = "doc_id long, " + ", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in SHARES])
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(run, schema)
+    schema = "doc_id long, " + ", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in SHARES]) + ", text_key string"
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text"), text_key(F.col("text")).alias("text_key")).mapInPandas(run, schema)
 
 
 class IsolationForest:
@@ -159,7 +159,7 @@ def fitted_threshold(scored: DataFrame, labels: DataFrame) -> float:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per document: doc_id, the counts, base_failed, anomaly and kept.
+    """One row per document: doc_id, the counts, base_failed, kept, anomaly and text_key.
 
     A document stays if it passes the base rules and the forest does not single it out. The
     forest grows on documents that pass the base rules. Null and empty texts have no words and
@@ -168,13 +168,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
     counted = stored(count_texts(docs).withColumn("base_failed", F.expr(failed)), "text-counts")
     passing = counted.where("NOT base_failed")
-    sample = passing.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TREES * TREE_ROWS // 4).select(*SHARES).toPandas()
+    sample = first_by_hash(passing, "doc_id", TREES * TREE_ROWS // 4).select(*SHARES).toPandas()
     columns = ["doc_id", *COUNTS, "base_failed"]
     if sample.empty:
-        return counted.select(*columns, F.lit(0.0).alias("anomaly"), F.lit(False).alias("kept"))
+        return counted.select(*columns, F.lit(False).alias("kept"), F.lit(0.0).alias("anomaly"), "text_key")
     scored = anomaly_scores(counted, IsolationForest(sample.to_numpy()))
     threshold = fitted_threshold(scored.where("NOT base_failed"), labels)
-    return scored.select(*columns, "anomaly", (~F.col("base_failed") & (F.col("anomaly") < threshold)).alias("kept"))
+    return scored.select(*columns, (~F.col("base_failed") & (F.col("anomaly") < threshold)).alias("kept"), "anomaly", "text_key")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ between languages, and their mean over the words with letters is the text's.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ REMEMBERED_WORDS = 300_000
 CHAIN_WORDS = 1_000_000
 
 NO_LANGUAGE = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -150,13 +150,20 @@ def _training_sequences(sample: pd.DataFrame, languages: list[str]) -> list[tupl
     return [x for x in out if x[0]]
 
 
-def fit_languages(docs: DataFrame) -> ChainModel | None:
-    """Fits the model on a bounded sample of (doc_id, text, lang) per language; None without any labelled word."""
+def fit_languages(docs: DataFrame, most_documents: int = TRAINING_DOCUMENTS, most_words: int = TRAINING_WORDS) -> ChainModel | None:
+    """Fits the model on a bounded sample of (doc_id, text, lang); None without any labelled word.
+
+    The sample has up to `most_documents` documents of each language and, of each, the `most_words` words in
+    the middle of its text. The documents are chosen by their ids, before any text is read.
+    """
     words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = labelled.withColumn("place", place).where(F.col("place") <= TRAINING_DOCUMENTS).select("lang", words.alias("all"))
-    middle = F.expr(f"slice(all, greatest(1, cast((size(all) - {TRAINING_WORDS}) / 2 AS int)), {TRAINING_WORDS})")
+    chosen = labelled.select("lang", "doc_id").withColumn("place", place).where(F.col("place") <= most_documents)
+    chosen = F.broadcast(chosen.select(F.col("lang").alias("__lang"), F.col("doc_id").alias("__id")))  # most_documents rows per language
+    same = (F.col("lang") == F.col("__lang")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    sample = labelled.join(chosen, same, "left_semi").select("lang", words.alias("all"))
+    middle = F.expr(f"slice(all, greatest(1, cast((size(all) - {most_words}) / 2 AS int)), {most_words})")
     rows = sample.select("lang", F.filter(middle, lambda x: x != "").alias("words")).toPandas()
     languages = sorted(rows["lang"].unique())
     sequences = _training_sequences(rows.sort_values("lang", kind="stable"), languages)

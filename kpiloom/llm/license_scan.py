@@ -67,6 +67,12 @@ NO_LICENCE, UNKNOWN = "none", "unknown"
 TRAINING_LINES = 20_000
 #: Share of a known notice's or the paragraph's word groups that must agree.
 LEAST_SIMILARITY = 0.5
+#: Names and conditions that set licences with similar notices apart, and where a notice has its version.
+TELLING = (
+    r"\b(affero|apache|artistic|boost|bsd|cddl|cecill|derivatives|eclipse|eupl|gnu|isc|lesser|library|mit|mozilla|nc|nd|"
+    r"noderivatives|noderivs|noncommercial|openssl|python|sa|sharealike|unlicense|zero|zlib|[al]gpl)\b"
+)
+VERSION = r"\b(?:version|v|licen[cs]e|attribution|by|noncommercial|gpl|apache|nc|mpl|sa|sharealike)[ ,-]*([0-9]+)(?![0-9-]*-clause)"
 
 
 def word_groups(line: Column) -> Column:
@@ -79,6 +85,12 @@ def word_groups(line: Column) -> Column:
     ))
 
 
+def telling_words(notice: Column) -> Column:
+    """The distinct names, conditions and main version numbers in a notice."""
+    low = F.lower(notice)
+    return F.array_distinct(F.concat(F.regexp_extract_all(low, F.lit(TELLING), 1), F.regexp_extract_all(low, F.lit(VERSION), 1)))
+
+
 def _parts_of_notices(spark: SparkSession) -> DataFrame:
     """(family, words): each notice whole and every half of it or more, as lines break it."""
     rows = spark.createDataFrame([(f, n) for f, notices in NOTICES.items() for n in notices], "family string, notice string")
@@ -124,22 +136,28 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, licence, probability, similarity, notice, n_notices.
 
     `licence` is the family of the surest confirmed notice, `unknown` if notices were predicted but
-    none confirmed, and null without any. Null and empty texts have none. Rows that repeat a
+    none confirmed, and null without any. A notice is confirmed if it is like a known one of its
+    family and names nothing that this family's notices lack, such as another version. Null and empty texts have none. Rows that repeat a
     doc_id are taken as one document.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     model = train(docs)
     spark = docs.sparkSession
     notices = [(f, n) for f, texts in NOTICES.items() for n in texts]
-    known = spark.createDataFrame(notices, "family string, notice string").select("family", word_groups(F.col("notice")).alias("g"))
-    known = known.groupBy("family").agg(F.collect_list("g").alias("templates"))
+    known = spark.createDataFrame(notices, "family string, notice string").select("family", word_groups(F.col("notice")).alias("g"), telling_words(F.col("notice")).alias("t"))
+    known = known.groupBy("family").agg(F.collect_list("g").alias("templates"), F.flatten(F.collect_list("t")).alias("told"))
 
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("notice")).withColumn("groups", word_groups(F.col("notice")))
-    predicted = model.predict(lines).where((F.col("family") != NO_LICENCE) & (F.col("probability") >= model.threshold))
+    # A line that names a licence is a notice even if it is like none of the known families.
+    named = F.col("notice").contains("icense") & (F.size(telling_words(F.col("notice"))) > 0)
+    predicted = model.predict(lines).where(((F.col("family") != NO_LICENCE) & (F.col("probability") >= model.threshold)) | named)
     shared = "size(array_intersect(groups, t)) / greatest(1, least(size(groups), size(t)))"
-    compared = predicted.join(F.broadcast(known), "family").withColumn("similarity", F.expr(f"array_max(transform(templates, t -> {shared}))"))
+    compared = predicted.join(F.broadcast(known), "family", "left").withColumn("similarity", F.expr(f"array_max(transform(templates, t -> {shared}))"))
     judged = compared.select("doc_id", F.struct(
-        (F.col("similarity") >= LEAST_SIMILARITY).alias("confirmed"), "probability", "similarity", "family", "notice",
+        F.coalesce(
+            (F.col("probability") >= model.threshold) & (F.col("similarity") >= LEAST_SIMILARITY)
+            & (F.size(F.array_except(telling_words(F.col("notice")), "told")) == 0), F.lit(False),
+        ).alias("confirmed"), "probability", "similarity", "family", "notice",
     ).alias("found"))
     best = judged.groupBy("doc_id").agg(F.max("found").alias("best"), F.count(F.lit(1)).alias("n_notices"))
     licence = F.when(F.col("best.confirmed"), F.col("best.family")).when(F.col("best").isNotNull(), UNKNOWN)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.llm.components import connected_components
 from kpiloom.llm.shingles import Shingler
-from kpiloom.llm.storage import documents, stored
+from kpiloom.llm.storage import documents, stored, text_key
 
 #: Counters that estimate how common a shingle is. Any estimate gives right results; better ones join fewer rows.
 COUNTERS = 1 << 20
@@ -31,8 +31,6 @@ COUNTER_BLOCK = 1 << 14
 RANGES = 32
 #: Documents to compare whole are picked by a broadcast list of ids up to this many (8 bytes each).
 BROADCAST_IDS = 1_000_000
-#: Bytes kept of each shingle's hash for the comparison: two texts of 1,000 shingles mistake one in a million times.
-HASH_BYTES = 5
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
@@ -42,10 +40,10 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
         shingler, total = Shingler(size), np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             rows, seen, held = [], [], 0
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
+            for doc_id, text_key, text in zip(batch["doc_id"].astype(object), batch["text_key"], batch["text"], strict=True):
                 grams = shingler(text)
                 spread = np.bincount(grams >> np.uint64(59), minlength=RANGES)
-                rows.append((doc_id, blake2b(grams.tobytes(), digest_size=16).digest(), len(grams), spread, None, None))
+                rows.append((doc_id, text_key, blake2b(grams.tobytes(), digest_size=16).digest(), len(grams), spread, None, None))
                 seen.append(grams % np.uint64(COUNTERS))
                 held += len(grams)
                 if held > COUNTERS:
@@ -53,11 +51,11 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                     seen, held = [], 0
             if seen:
                 total += np.bincount(np.concatenate(seen).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-            yield pd.DataFrame(rows, columns=["doc_id", "set_id", "n", "spread", "block", "counts"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "set_id", "n", "spread", "block", "counts"])
         blocks = total.reshape(-1, COUNTER_BLOCK)
-        yield pd.DataFrame({"doc_id": None, "set_id": None, "n": None, "spread": None, "block": range(len(blocks)), "counts": [b.tobytes() for b in blocks]})
+        yield pd.DataFrame({"doc_id": None, "text_key": None, "set_id": None, "n": None, "spread": None, "block": range(len(blocks)), "counts": [b.tobytes() for b in blocks]})
 
-    return docs.mapInPandas(run, "doc_id long, set_id binary, n int, spread array<int>, block int, counts binary")
+    return docs.mapInPandas(run, "doc_id long, text_key string, set_id binary, n int, spread array<int>, block int, counts binary")
 
 
 def _summed_counters(blocks: DataFrame) -> np.ndarray:
@@ -136,42 +134,40 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
             rows = []
             for text in batch["text"]:
                 grams = shingler(text)
-                short = np.sort(grams & np.uint64((1 << 8 * HASH_BYTES) - 1))
-                rows.append((blake2b(grams.tobytes(), digest_size=16).digest(), short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()))
+                rows.append((blake2b(grams.tobytes(), digest_size=16).digest(), grams.tobytes()))
             yield pd.DataFrame(rows, columns=["set_id", "grams"])
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def grams(raw: bytes) -> np.ndarray:
-            wide = np.zeros((len(raw) // HASH_BYTES, 8), dtype=np.uint8)
-            wide[:, :HASH_BYTES] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, HASH_BYTES)
-            return wide.view("<u8").ravel()
-
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = grams(x), grams(y)
+                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    full = stored(docs.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(whole, "set_id binary, grams binary").dropDuplicates(["set_id"]), "sets")
+    wanted = wanted.withColumnRenamed("doc_id", "wanted_id")
+    full = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text").mapInPandas(whole, "set_id binary, grams binary").dropDuplicates(["set_id"]), "sets")
     both = pairs.join(full.select(F.col("set_id").alias("a"), F.col("grams").alias("x")), "a").join(full.select(F.col("set_id").alias("b"), F.col("grams").alias("y")), "b")
     return both.mapInPandas(shared, "a binary, b binary")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+    """One row per document: doc_id, n_shingles, component_id, text_key, stays.
 
     Two documents link when their sets of distinct `size`-word shingles have a Jaccard similarity
     of at least `percent` / 100; component_id is the smallest doc_id reachable over links. A text of
     fewer words is one shingle. Null texts and texts without words link with nothing, and a row
     without doc_id has no component of its own to name. Rows that repeat a doc_id are each returned.
+    One text of each component `stays`: that of the smallest doc_id, or of equal ids the one with the
+    smallest text_key (the text's MD5).
     """
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), text_key(F.col("text")).alias("text_key"))
     described = stored(_describe(docs, size), "shingle-sets")
     rows = described.where("set_id IS NOT NULL")
+    foremost_row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     # Equal sets are one from here on, so exact copies never meet each other.
-    sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread")), "distinct-sets")
+    sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min(foremost_row).alias("stays"), F.first("n").alias("n"), F.first("spread").alias("spread")), "distinct-sets")
     prefixes = stored(_prefixes(docs, size, percent, _summed_counters(described.where("block IS NOT NULL"))), "prefixes")
 
     foremost = F.min(F.struct("place", "n", "set_id"))
@@ -194,10 +190,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     more = _verified(rest, sets, docs, size, percent)
     roots = connected_components(links.union(more))
 
-    members = sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(smallest, "root").select("set_id", "component_id")
-    return rows.join(named, "set_id", "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    members = sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "doc_id", "stays", F.coalesce("root", "set_id").alias("root"))
+    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("stays").alias("foremost"))
+    named = members.join(smallest, "root").select("set_id", "component_id", "foremost")
+    return rows.join(named, "set_id", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        "text_key", (F.col("foremost").isNull() | foremost_row.eqNullSafe(F.col("foremost"))).alias("stays"),
+    )
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

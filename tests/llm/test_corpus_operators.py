@@ -190,6 +190,46 @@ def test_empty_tables(spark, docs, vocabulary, tmp_path):
         assert result.count() == 0
 
 
+def test_pipeline_judges_rows_that_share_an_id_by_their_texts(spark):
+    import corpus_pipeline
+
+    base = data_dir("odd")
+    good = [r["text"] for r in spark.read.parquet(f"{base}/documents.parquet").join(spark.read.parquet(f"{base}/labels.parquet").where("quality = 1"), "doc_id").where("length(text) > 2000").orderBy("doc_id").limit(3).collect()]
+    # Made-up rows: junk under the id of a good text and without an id, and near copies of one text.
+    rows = [(1, good[0]), (1, "# junk"), (None, "# junk"), (None, good[1]), (2, good[2] + " a"), (2, good[2] + " b"), (None, good[2] + " c"), (None, good[2] + " d")]
+    docs = spark.createDataFrame([(*r, "en", "web", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, base), "stage")
+    left = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert len(left) == 3 and {(1, good[0]), (None, good[1])} < set(left) and sum(t.startswith(good[2]) and k == 2 for k, t in left) == 1
+    empty = docs.where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, base).count() == 0
+
+
+def test_links_through_a_document_without_id(spark):
+    words = [f"w{k}" for k in range(40)]  # neighbours share 90 % of their shingles, the outer two do not
+    rows = [(1, " ".join(words)), (None, " ".join(words[:39] + ["x"] )), (2, " ".join(["y"] + words[1:39] + ["x"]))]
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
+    assert found == {1: 1, None: 1, 2: 1}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(1, "hello there my friend"), (2, "½ ²"), (3, None), (4, "12 _ !"), (5, "é")]
+    docs = spark.createDataFrame([(k, t, "en" if k == 1 else None) for k, t in rows], "doc_id long, text string, lang string")
+    labelled = {r["doc_id"]: r["lang_pred"] for r in language_labels.label_languages(docs, language_labels.fit_languages(docs)).collect()}
+    assert labelled == {1: "en", 2: "und", 3: "und", 4: "und", 5: "en"}
+
+
+def test_related_licences_stay_unknown(spark, docs):
+    # Made-up documents that carry notices of licences the scanner has no template for, and of two it knows.
+    notices = ["GNU General Public License, version 2", "Mozilla Public License 2.0", "GNU Lesser General Public License, version 3", "ISC License",
+               "This work is licensed under the GNU General Public License, version 3.", "Licensed under the Apache License, Version 2.0."]
+    rows = spark.createDataFrame([(k, f"Some words.\n{n}") for k, n in enumerate(notices)], "doc_id long, text string")
+    found = license_scan.find_licences(rows.union(docs.select(F.col("doc_id") + 100, "text")))
+    assert [r["licence"] for r in found.where("doc_id < 100").orderBy("doc_id").collect()] == ["unknown"] * 4 + ["GPL-3.0", "Apache-2.0"]
+
+
 def test_pipeline_keeps_columns_and_one_copy(spark):
     import corpus_pipeline
 
