@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm import document_quality, exact_dedup, shingle_join, source_mixing, trie_bpe
-from kpiloom.llm.storage import documents, stored
+from kpiloom.llm.storage import documents, stored, without
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality rules or the forest reject."""
+    """Drops the documents that the quality rules or the forest reject, each row by its own text."""
     judged = document_quality.judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, judged.where("NOT kept"))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,9 +21,11 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies (5-word shingles, similarity 0.8)."""
-    groups = shingle_join.near_copies(docs)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the first document of each group of near copies (5-word shingles, similarity 0.8).
+
+    Rows that share a doc_id, or have none, are documents of their own.
+    """
+    return without(docs, shingle_join.near_copies(docs).where("NOT stays"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
