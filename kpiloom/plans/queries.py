@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators import departments, features, incremental, kpi, profile, quality, reports, state
+from kpiloom.operators import change_points, column_profiles, departments, features, incremental, kpi, profile, quality, reports, state, subgroups
 from kpiloom.operators.clean import DATE_COLUMNS, DECIMAL_COLUMNS, RAW_TABLE, WHOLE_COLUMNS
 from kpiloom.plans import batch
 from kpiloom.plans.chain import DATASETS, KpiChain
@@ -230,6 +230,12 @@ def kpi_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.kpi_rollup(*[chain.enriched(d) for d in ("incidents", "awareness", "patch")])
 
 
+def kpi_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weeks in which a department's phishing, patch or resolution figures shifted for good."""
+    chain = _chain(spark, base_dir)
+    return change_points.kpi_change_points({d: chain.enriched(d) for d in ("incidents", "awareness", "patch")})
+
+
 def quarter_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far late exports moved each department's risk score after its quarter had closed."""
     chain = _chain(spark, base_dir)
@@ -306,6 +312,12 @@ def department_data_quality_score(spark: SparkSession, base_dir: str) -> DataFra
     return quality.department_data_quality_score({d: chain.flagged(d) for d in DATASETS})
 
 
+def violation_subgroups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The combinations of attributes under which a rule is broken unusually often."""
+    chain = _chain(spark, base_dir)
+    return subgroups.violation_subgroups({d: chain.flagged(d) for d in DATASETS})
+
+
 def orphan_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department values the dimension does not know, with their cleaned row counts."""
     chain = _chain(spark, base_dir)
@@ -408,6 +420,13 @@ def approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_distinct_profile(_raw_tables(_chain(spark, base_dir)))
 
 
+def mergeable_column_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's rows, filled rows and distinct values per column, alone and with all months before."""
+    chain, store = _chain(spark, base_dir), job_root(spark, "column_profiles", base_dir)
+    column_profiles.store_profiles({d: chain.raw_fact(d) for d in DATASETS}, store)
+    return column_profiles.running_profiles(spark, store)
+
+
 def export_latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from event to export per fact and event month, to size the late-row allowance of streams."""
     chain = _chain(spark, base_dir)
