@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators import change_points, column_profiles, departments, features, incremental, kpi, profile, quality, reports, state, subgroups
+from kpiloom.operators import change_points, column_profiles, departments, dependencies, features, incremental, kpi, profile, quality, reports, state, subgroups
 from kpiloom.operators.clean import DATE_COLUMNS, DECIMAL_COLUMNS, RAW_TABLE, WHOLE_COLUMNS
 from kpiloom.plans import batch
 from kpiloom.plans.chain import DATASETS, KpiChain
@@ -312,6 +312,21 @@ def department_data_quality_score(spark: SparkSession, base_dir: str) -> DataFra
     return quality.department_data_quality_score({d: chain.flagged(d) for d in DATASETS})
 
 
+def dependency_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the cleaned tables nearly determine another one, with the number of rows that break it.
+
+    The breaking rows of each dataset are written as the table breaking_<dataset>.
+    """
+    chain, found = _chain(spark, base_dir), []
+    tables = {d: chain.clean(d).drop("exported_at") for d in DATASETS} | {"departments": chain.clean_departments}
+    for dataset, df in tables.items():
+        rows = _written(df, base_dir, f"compared_{dataset}")
+        holding = dependencies.near_dependencies(rows)
+        _written(dependencies.breaking_rows(rows, holding), base_dir, f"breaking_{dataset}")
+        found += [(dataset, "+".join(d.determinant), *d[1:]) for d in holding]
+    return spark.createDataFrame(found, dependencies.FOUND)
+
+
 def violation_subgroups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The combinations of attributes under which a rule is broken unusually often."""
     chain = _chain(spark, base_dir)
