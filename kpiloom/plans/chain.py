@@ -9,7 +9,8 @@ broadcasts by their measured size, so joining them to the facts never shuffles f
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,20 +23,21 @@ DATASETS = ("incidents", "findings", "awareness", "patch")
 RAW_FACTS = tuple(RAW_TABLE[d] for d in DATASETS)
 
 
-READERS = {"parquet": read_raw_table, "csv": read_raw_csv}
+READERS = {"parquet": read_raw_table, "csv": read_raw_csv, "csv_lines": partial(read_raw_csv, line_breaks=False)}
 
 
 def table_path(base_dir: str, table: str, file_format: str = "parquet") -> str:
     """Location of a raw table inside an export folder: <base_dir>/<table>.<file_format>."""
-    return f"{base_dir.rstrip('/')}/{table}.{file_format}"
+    return f"{base_dir.rstrip('/')}/{table}.{file_format.partition('_')[0]}"
 
 
 class KpiChain:
     """Lazy DataFrames of one run over the raw exports found in `base_dir`.
 
     `file_format` says how the exports are stored: "parquet", or "csv" for semicolon-separated
-    text with a header line. `alias_dir` names another folder that holds department_aliases as a
-    Parquet table, for exports that come without it.
+    text with a header line ("csv_lines" if no value holds a line break: large files are then read by
+    many tasks). For exports that come without department_aliases, `alias_dir` names another folder
+    that holds it as a Parquet table, or `alias_names` gives it as a mapping.
     """
 
     def __init__(
@@ -46,6 +48,7 @@ class KpiChain:
         weights: reports.ScoreWeights = reports.DEFAULT_WEIGHTS,
         file_format: str = "parquet",
         alias_dir: str | None = None,
+        alias_names: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.base_dir = base_dir
@@ -53,6 +56,8 @@ class KpiChain:
         self.weights = weights
         self.file_format = file_format
         self.alias_dir = alias_dir
+        self.alias_names = alias_names
+        self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
         self._enriched: dict[str, DataFrame] = {}
         self._flagged: dict[str, DataFrame] = {}
@@ -64,7 +69,10 @@ class KpiChain:
         return self.spark.read.parquet(table_path(self.base_dir, table))
 
     def raw(self, table: str) -> DataFrame:
-        return READERS[self.file_format](self.spark, table_path(self.base_dir, table, self.file_format), table)
+        if table not in self._raw:
+            path = table_path(self.base_dir, table, self.file_format)
+            self._raw[table] = READERS[self.file_format](self.spark, path, table)
+        return self._raw[table]
 
     def raw_fact(self, dataset: str) -> DataFrame:
         return self.raw(RAW_TABLE[dataset])
@@ -72,6 +80,8 @@ class KpiChain:
     # departments ------------------------------------------------------------------
     @cached_property
     def aliases(self) -> DataFrame:
+        if self.alias_names is not None:
+            return self.spark.createDataFrame(list(self.alias_names.items()), "alias_name string, canonical_name string")
         if self.alias_dir:
             return alias_lookup(read_raw_table(self.spark, table_path(self.alias_dir, "department_aliases"), "department_aliases"))
         return alias_lookup(self.raw("department_aliases"))

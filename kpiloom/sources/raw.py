@@ -66,14 +66,14 @@ def declared_columns(raw: DataFrame, table: str, path: str, optional: tuple[str,
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, table: str, sep: str = ";", mode: str = "PERMISSIVE"
+    spark: SparkSession, path: str, table: str, sep: str = ";", mode: str = "PERMISSIVE", line_breaks: bool = True
 ) -> DataFrame:
     """Read one raw export stored as delimited text with a header line.
 
     Every field is read as text. Headers are normalised and matched by name to the declared
     schema, so column order and header spelling in the file do not matter; exported_at may be
     missing and is null then. Quoted values may hold separators and line breaks, so a file is read
-    by one task: large exports should come as several files. `mode="FAILFAST"` rejects lines with
+    by one task. Say `line_breaks=False` if no value holds one: then many tasks share a large file. `mode="FAILFAST"` rejects lines with
     the wrong number of fields.
     """
     raw = (
@@ -81,7 +81,7 @@ def read_raw_csv(
         .option("sep", sep)
         .option("escape", '"')
         .option("mode", mode)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("inferSchema", False)
         .csv(path)
     )
