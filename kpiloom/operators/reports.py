@@ -427,3 +427,46 @@ def kpi_rollup(incidents: DataFrame, awareness: DataFrame, patch: DataFrame) ->
         "emails_sent", "failures", percent("failures", "emails_sent").alias("fail_rate_pct"),
         "assets_total", "assets_compliant", percent("assets_compliant", "assets_total").alias("calculated_compliance_rate_pct"),
     )
+
+
+def critical_exposure_days(findings: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """On how many days of each quarter a department had a critical finding open, and how many at most at once.
+
+    `findings` holds one enriched row per finding. Those whose dates do not tell when they were open are
+    left out; one without a closing day is open to `as_of`, the last day that counts. Openings and
+    closings are summed per day first, so long-open findings are never spread over their days.
+    """
+    unclear = reduce(Column.__or__, [RULES_BY_QUERY[n].hit() for n in ("close_date_before_open_date", "closed_status_missing_close_date", "open_status_with_close_date")])
+    end = F.date_add(F.lit(as_of), 1)
+    spans = findings.where(F.col("is_critical") & F.col("open_date").isNotNull() & ~unclear).select(
+        "department", "business_unit", F.col("open_date").alias("first"), F.least("close_date", end).alias("last")  # least skips nulls
+    )
+    moves = F.inline(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("move")), F.struct(F.col("last").alias("day"), F.lit(-1).alias("move"))))
+    daily = spans.where("first < last").select("department", "business_unit", moves).groupBy("department", "business_unit", "day").agg(F.sum("move").alias("move"))
+    by_day = Window.partitionBy("department", "business_unit").orderBy("day")
+    steady = daily.withColumns({"open": F.sum("move").over(by_day), "until": F.lead("day").over(by_day)}).where("open > 0")
+    quarters = steady.withColumn("start", F.explode(F.expr("sequence(trunc(day, 'quarter'), date_sub(until, 1), interval 3 months)")))
+    days = F.datediff(F.least("until", F.add_months("start", 3)), F.greatest("day", "start"))
+    return quarters.groupBy("department", "business_unit", quarter_of("start").alias("quarter")).agg(
+        F.sum(days).cast("int").alias("exposed_days"), F.max("open").alias("peak_open")
+    )
+
+
+def incidents_around_campaigns(incidents: DataFrame, awareness: DataFrame, days: int = 30, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Incidents in the `days` before and after phishing campaigns, by business unit and category.
+
+    `incidents` holds one enriched row per incident, `awareness` cleaned campaign results. Several results
+    of a department on one day are one campaign; campaigns whose time after is not over by `as_of` are left
+    out. For each department and day it is first counted how many campaigns lie ahead or behind, so
+    incidents are joined to one row each, however many campaigns are near.
+    """
+    campaigns = awareness.select("department", "campaign_date").where(F.col("department").isNotNull() & (F.col("campaign_date") <= F.lit(as_of - dt.timedelta(days)))).distinct()
+    near = campaigns.withColumn("offset", F.explode(F.array(*[F.lit(d) for d in range(-days, days + 1) if d])))
+    near = near.groupBy(F.col("department").alias("__department"), F.date_add("campaign_date", F.col("offset")).alias("__day")).agg(
+        F.count_if(F.col("offset") < 0).alias("ahead"), F.count_if(F.col("offset") > 0).alias("behind")
+    )
+    counted = incidents.groupBy("department", "business_unit", "created_date", norm("category").alias("category")).agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(near, (F.col("department") == F.col("__department")) & (F.col("created_date") == F.col("__day")))
+    return joined.groupBy("business_unit", "category").agg(
+        F.sum(F.col("n") * F.col("ahead")).alias("incidents_before"), F.sum(F.col("n") * F.col("behind")).alias("incidents_after")
+    )

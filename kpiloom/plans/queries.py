@@ -236,6 +236,20 @@ def kpi_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_points.kpi_change_points({d: chain.enriched(d) for d in ("incidents", "awareness", "patch")})
 
 
+def critical_exposure_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of each quarter on which a department had a critical finding open, each finding in its latest version."""
+    chain = _chain(spark, base_dir)
+    latest = state.latest_versions(chain.clean_values("findings"), "finding_id")
+    return reports.critical_exposure_days(features.enrich(latest, "findings", chain.dim))
+
+
+def incidents_around_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents in the 30 days before and after phishing campaigns, by business unit and category."""
+    chain = _chain(spark, base_dir)
+    latest = state.latest_versions(chain.clean_values("incidents"), "incident_id")
+    return reports.incidents_around_campaigns(features.enrich(latest, "incidents", chain.dim), chain.clean_values("awareness"))
+
+
 def quarter_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far late exports moved each department's risk score after its quarter had closed."""
     chain = _chain(spark, base_dir)
