@@ -164,15 +164,30 @@ def profile_categories(tables: Mapping[str, DataFrame], columns: Sequence[str] =
 def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values per column (HyperLogLog++), null tokens as null.
 
-    One global aggregate per table keeps a sketch per column, so each task sends one row and an
-    empty table still has a row per column. rsd=0.01 keeps estimates well within a few percent
-    while a sketch stays about 13 KB.
+    Each row is unpivoted into (column, value) pairs and one sketch is kept per column,
+    so the aggregation holds a single sketch-sized buffer per group and merges only
+    sketches across the shuffle. A null per column is added, so that an empty table has a row
+    for each too. rsd=0.01 keeps estimates well within a few percent while a sketch stays about 13 KB.
     """
     parts = []
     for name, df in tables.items():
-        counts = _token_nulled(df).agg(*[F.approx_count_distinct(c, rsd).cast("bigint").alias(c) for c in df.columns])
-        rows = F.array(*[F.struct(F.lit(name).alias("dataset"), F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct")) for c in df.columns])
-        parts.append(counts.select(F.inline(rows)))
+        pairs = F.array(
+            *[F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)]
+        )
+        no_values = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("position"), F.lit(None).cast("string").alias("value"))
+        sketches = (
+            _token_nulled(df).select(F.inline(pairs)).union(no_values)
+            .groupBy("position")
+            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
+        )
+        names = F.array(*[F.lit(c) for c in df.columns])
+        parts.append(
+            sketches.select(
+                F.lit(name).alias("dataset"),
+                F.element_at(names, F.col("position") + 1).alias("column_name"),
+                "approx_distinct",
+            )
+        )
     return _union(parts)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kpiloom.operators import profile
 from kpiloom.functions import NULL_TOKENS
 from kpiloom.plans import queries as q
 from kpiloom.sources.raw import RAW_SCHEMAS
@@ -86,3 +87,9 @@ def test_header_normalization_and_sample(spark, base):
     sample = q.profile_sample(spark, base).collect()
     assert len(sample) == 25
     assert sorted({r["position"] for r in sample}) == [1, 2, 3, 4, 5]
+
+
+def test_approx_distinct_of_an_empty_table_has_a_row_per_column(spark):
+    empty = spark.createDataFrame([], "a string, b string")
+    got = profile.approx_distinct_profile({"none": empty, "one": spark.createDataFrame([("x", None)], "a string, b string")}).collect()
+    assert {tuple(r) for r in got} == {("none", "a", 0), ("none", "b", 0), ("one", "a", 1), ("one", "b", 0)}
