@@ -170,6 +170,11 @@ def breaks_any_rule(dataset: str, rules: Sequence[Rule] = RULES) -> Column:
     return reduce(Column.__or__, [F.col(r.query_name) for r in rules_for(dataset, rules)])
 
 
+def broken_rules(dataset: str, rules: Sequence[Rule] = RULES) -> Column:
+    """The names of all rules of `dataset` that a flagged row breaks."""
+    return F.array_compact(F.array(*[F.when(F.col(r.query_name), F.lit(r.rule_name)) for r in rules_for(dataset, rules)]))
+
+
 def rule_violations(flagged: DataFrame, rule: Rule) -> DataFrame:
     """The violating rows of one rule with its evidence columns."""
     return flagged.where(F.col(rule.query_name)).select(*rule.evidence)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,49 @@ def data_quality_batch(spark: SparkSession, raw_dir: str, out: Outputs, file_for
     return summary.select("dataset", "rule_name", "affected_rows").orderBy(*quality.summary_order())
 
 
+def quarantine_kpi_batch(
+    spark: SparkSession,
+    raw_dir: str,
+    out: Outputs,
+    as_of: dt.date = features.DEFAULT_AS_OF,
+    weights: reports.ScoreWeights = reports.DEFAULT_WEIGHTS,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Parts every fact into trusted and quarantined rows and scores the departments on both.
+
+    A row that breaks any quality rule is quarantined. Outputs: the cleaned facts, and for each the
+    tables <fact>_trusted and <fact>_quarantined, the latter with the names of all rules that a row
+    breaks in `broken_rules`. Returns one row per department, business unit and quarter of the KPI table:
+    how many of its rows are quarantined, its risk score on all rows and on trusted ones (null if those
+    give it no KPI), and the difference.
+    """
+    chain = KpiChain(spark, raw_dir, as_of=as_of, file_format=file_format)
+    dim = publish(chain.dim, out, "department_dim")
+    every, trusted, quarantined = {}, {}, {}
+    for d in DATASETS:
+        params = {"as_of": as_of} if d == "findings" else {}
+        every[d] = features.enrich(write_stage(chain.clean(d), out, f"clean_{d}", as_file=False), d, dim, **params)
+        flagged = quality.with_rule_flags(every[d], d)
+        broken = quality.broken_rules(d)
+        trusted[d] = publish(flagged.where(~quality.breaks_any_rule(d)).select(*every[d].columns), out, f"{d}_trusted")
+        quarantined[d] = publish(flagged.where(quality.breaks_any_rule(d)).select(*every[d].columns, broken.alias("broken_rules")), out, f"{d}_quarantined")
+
+    def scores(facts: dict[str, DataFrame], name: str) -> DataFrame:
+        return kpi.kpi_summary(*[facts[d] for d in DATASETS]).select(*kpi.GROUP, reports.risk_priority_score(weights).alias(name))
+
+    held_back = [df.groupBy(*kpi.GROUP).agg(F.count(F.lit(1)).alias("rows")) for df in quarantined.values()]
+    counted = reduce(DataFrame.unionByName, held_back).groupBy(*kpi.GROUP).agg(F.sum("rows").alias("quarantined_rows"))
+    compared = kpi.merge_kpis([scores(every, "reported_score"), scores(trusted, "trusted_score"), counted])
+    result = compared.where("reported_score IS NOT NULL").select(
+        *kpi.GROUP,
+        F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
+        "reported_score",
+        "trusted_score",
+        (F.col("reported_score") - F.col("trusted_score")).alias("score_change"),
+    )
+    return publish(result, out, "trusted_scores", as_file=True)
+
+
 def _published(spark: SparkSession, out: Outputs, name: str) -> DataFrame:
     return spark.read.parquet(out.location(name))
 

@@ -473,6 +473,11 @@ def data_quality_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch.data_quality_batch(spark, base_dir, _outputs(spark, "quality", base_dir))
 
 
+def quarantine_kpi_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trusted and quarantined rows as tables; returns how far each risk score rests on quarantined rows."""
+    return batch.quarantine_kpi_batch(spark, base_dir, _outputs(spark, "quarantine", base_dir))
+
+
 def management_reports_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight management reports over the published tables; returns the risk ranking."""
     return batch.management_reports_batch(spark, base_dir, _outputs(spark, "published", base_dir))
