@@ -7,8 +7,10 @@ import math
 import os
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -137,14 +139,77 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
 
 
+def _model(spark, rows):
+    """The model of these transitions (key to count), dealt over three chunks, as key to log10 probability."""
+    chunks = []
+    for chunk in range(3):
+        keys = np.array(sorted(rows), dtype=np.int64)
+        counts = np.array([rows[int(k)] // 3 + (chunk < rows[int(k)] % 3) for k in keys], dtype=np.int64)
+        chunks.append(context_tree.blocks_by_part(keys, counts).assign(chunk=chunk))
+    blocks = spark.createDataFrame(pd.concat(chunks), f"{context_tree.BLOCK}, chunk long")
+    found = context_tree.weigh_contexts(context_tree.merge_blocks(blocks, 3)).collect()
+    return {int(k): float(p) for r in found for k, p in zip(context_tree.unpack(r["keys"], np.int64), context_tree.unpack(r["log10p"], np.float32), strict=True)}
+
+
 def test_bytes_of_any_context_sum_to_one(spark):
     seen, _ = context_tree._transitions([b"the then", b"a"])
     rows = {int(k): 0 for c in set(seen >> 8) for k in (int(c) << 8) + np.arange(256)}
     for k in seen:
         rows[int(k)] += 1
-    model = context_tree.weigh_contexts(spark.createDataFrame(list(rows.items()), "key long, n long"))
-    sums = [r["p"] for r in model.groupBy(F.expr("shiftright(key, 8)")).agg(F.sum(F.pow(F.lit(10.0), "log10p")).alias("p")).collect()]
-    assert len(sums) == len(set(seen >> 8)) and np.allclose(sums, 1.0)
+    sums = Counter()
+    for key, p in _model(spark, rows).items():
+        sums[key >> 8] += 10.0**p
+    assert len(sums) == len(set(seen >> 8)) and np.allclose(list(sums.values()), 1.0)
+
+
+def test_scores_equal_the_recursive_definition(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "CHUNKS_AT_ONCE", 2)
+    held = [r["id"] for r in spark.range(2000).where(context_tree.held_out(F.col("id"))).limit(2).collect()]
+    taught = [r["id"] for r in spark.range(2000).where(~context_tree.held_out(F.col("id"))).limit(4).collect()]
+    texts = dict(zip(taught + held, ["the cat and the hat", "The  then\tthere", None, "é that cat", "that hat", "zebra the"], strict=True))
+    deepest = context_tree.CONTEXT_BYTES
+
+    def steps(text):
+        """The bytes before each byte, the nearest first, and the byte itself in bits."""
+        letters = b"\n" * deepest + b" ".join((text or "").encode().lower().split()) + b"\n"
+        return [(letters[i - deepest : i][::-1], f"{letters[i]:08b}") for i in range(deepest, len(letters))]
+
+    seen, longer = Counter(), defaultdict(set)
+    for before, bits in (s for k in taught for s in steps(texts[k])):
+        for k in range(8):
+            for d in range(deepest + 1):
+                seen[before[:d], bits[: k + 1]] += 1
+                longer[before[:d], bits[:k]].add(before[: d + 1])
+
+    def own(context, start):
+        p, counts = 1.0, [0, 0]
+        for bit in (0, 1):
+            for _ in range(seen[context, start + str(bit)]):
+                p *= (counts[bit] + 0.5) / (sum(counts) + 1)
+                counts[bit] += 1
+        return p
+
+    def weighted(context, start):
+        if len(context) == deepest:
+            return own(context, start)
+        return (own(context, start) + math.prod(weighted(c, start) for c in longer[context, start])) / 2
+
+    def next_bit(before, d, start, bit):
+        context = before[:d]
+        n = seen[context, start + "0"] + seen[context, start + "1"]
+        estimate = (seen[context, start + bit] + 0.5) / (n + 1)
+        if d == deepest or not seen[before[: d + 1], start + "0"] + seen[before[: d + 1], start + "1"]:
+            return estimate
+        share = own(context, start) / weighted(context, start) / 2
+        return share * estimate + (1 - share) * next_bit(before, d + 1, start, bit)
+
+    def known(start):
+        return seen[b"", start + "0"] + seen[b"", start + "1"]
+
+    expected = {i: sum(math.log10(next_bit(b, 0, bits[:k], bits[k]) if known(bits[:k]) else 0.5) for b, bits in steps(t) for k in range(8)) for i, t in texts.items()}
+    monkeypatch.setattr(context_tree, "CHUNK_BYTES", 20)
+    rows = context_tree.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: round(r["score"], 3) for r in rows} == {i: round(s, 3) for i, s in expected.items()}
 
 
 def test_word_order_counts_in_scores(spark):
