@@ -25,7 +25,9 @@ END = b"\n"
 #: The commonest words are looked up in memory; all others are joined.
 COMMON_WORDS = 1 << 17
 #: Bytes of text whose transitions are counted and looked up together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+#: Texts whose bytes are laid out together; an index among them fits into a byte.
+TEXTS_AT_ONCE = 256
 #: Transitions are dealt into parts by their nearest bytes; a prime number of parts spreads them evenly.
 PART_BYTES = 3
 PARTS = 509
@@ -117,9 +119,12 @@ def count_transitions(chunks: DataFrame) -> DataFrame:
     """How often each byte follows each context in a chunk's training texts: chunk, part, keys, counts."""
 
     def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        key, owner = _transitions(list(chunk["text"]))
-        key <<= 1
-        key |= chunk["held_out"].to_numpy(dtype=np.int64)[owner]
+        texts, held, found = list(chunk["text"]), chunk["held_out"].to_numpy(dtype=np.int64), []
+        for k in range(0, len(texts), TEXTS_AT_ONCE):
+            key, owner = _transitions(texts[k : k + TEXTS_AT_ONCE])
+            found.append(key << 1 | held[k + owner])
+        key = np.concatenate(found)
+        found.clear()
         key.sort()
         first = np.flatnonzero(np.diff(key >> 1, prepend=-1))
         return blocks_by_part(key[first] >> 1, np.add.reduceat(1 - (key & 1), first)).assign(chunk=chunk["chunk"].iloc[0])
@@ -303,12 +308,12 @@ def add_scores(chunks: DataFrame, known: DataFrame) -> DataFrame:
         order = np.argsort(keys, kind="stable")
         keys, values = keys[order], values[order].astype(float)
         texts, scores = list(chunk["text"]), []
-        for k in range(0, len(texts), 256):
-            key, owner = _transitions(texts[k : k + 256])
+        for k in range(0, len(texts), TEXTS_AT_ONCE):
+            key, owner = _transitions(texts[k : k + TEXTS_AT_ONCE])
             # Sorted with the text's index in the low byte, neighbours are found next to each other.
             packed = np.sort(key.astype(np.uint64) << np.uint64(8) | owner.astype(np.uint64))
             found = values[np.searchsorted(keys, packed >> np.uint64(8))]
-            scores.append(np.bincount((packed & np.uint64(255)).astype(np.int64), found, len(texts[k : k + 256])))
+            scores.append(np.bincount((packed & np.uint64(255)).astype(np.int64), found, len(texts[k : k + TEXTS_AT_ONCE])))
         return chunk[["doc_id", "text", "held_out"]].assign(score=np.concatenate(scores))
 
     return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(run, "doc_id long, text binary, held_out boolean, score double")
