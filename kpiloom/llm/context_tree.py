@@ -281,7 +281,7 @@ def weigh_contexts(blocks: DataFrame) -> DataFrame:
     weighed = stored(blocks.mapInPandas(deep, "part long, keys binary, mixed binary, short binary, n binary, weights binary"), "contexts", keep_shuffles=False)
     sums = weighed.select("part", "short", "n", "weights").mapInPandas(open_sums, "part long, key long, n long, " + ", ".join(f"w{k} double" for k in range(8)))
     whole = sums.groupBy("key").agg(F.sum("n").alias("n"), *[F.sum(f"w{k}").alias(f"w{k}") for k in range(8)])
-    states = stored(whole.groupBy(F.lit("all")).applyInPandas(shallow, "key long, state binary"), "short-contexts")
+    states = stored(whole.groupBy(F.lit("all")).applyInPandas(shallow, "key long, state binary"), "short-contexts", keep_shuffles=False)
     asked = sums.select("part", "key").distinct().join(states, "key")
     return weighed.select("part", "keys", "mixed").groupBy("part").cogroup(asked.groupBy("part")).applyInPandas(finish, MODEL)
 
@@ -327,7 +327,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Null texts count as empty and consist of their end alone. Each repeated row is scored.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out(F.col("doc_id")).alias("held_out"))
-    counted = stored(count_words(docs), "word-counts")
+    counted = stored(count_words(docs), "word-counts", keep_shuffles=False)
     n_train, n_distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n_chunks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
     chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
