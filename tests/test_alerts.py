@@ -81,3 +81,14 @@ def test_streams_read_folders_of_part_files_with_untidy_headers(spark, scratch):
         assert got == expected and got
     counts = {r.rule_name: r.affected_rows for r in q.incident_quality_stream(spark, scratch).collect()}
     assert counts == {r.rule_name: r.affected_rows for r in q.quality_summary(spark, base).where(F.col("dataset") == "incidents").collect()}
+
+
+def test_due_times_count_to_the_microsecond_and_in_bulk(spark, scratch):
+    """Made-up incidents: the last export lies one microsecond after the first thousand are due."""
+    micro = dt.timedelta(microseconds=1)
+    rows = [(f"S{k}", "01.07.2026", None, "Finance", "Low", "Open", "Spam", None, ts(0) + (k % 2) * micro) for k in range(2000)]
+    rows.append(("X", "02.07.2026", None, "Finance", "Low", "Open", "Spam", "1", ts(24) + micro))
+    base = write_exports(spark, f"{scratch}/tables", TABLES | {"incidents": rows})
+    exports = streams.read_export_stream(spark, f"{base}/incidents.parquet", "incidents")
+    got = alerts.sla_breach_alerts(exports, KpiChain(spark, base).aliases, streams.StreamPaths(f"{scratch}/checkpoint", f"{scratch}/result"))
+    assert {r.incident_id for r in got.collect()} == {f"S{k}" for k in range(0, 2000, 2)}
