@@ -70,12 +70,16 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Surplus whole-row copies per table, null tokens read as null: three equal rows count 2.
 
-    Grouping on every column (nulls equal) pre-aggregates on the map side, so many copies
-    of one row never reach a single task.
+    Rows are told apart by 128 bits of hash (nulls equal), which keeps the groups in a task small
+    however wide the rows are. Grouping pre-aggregates on the map side, so many copies of one row
+    never reach a single task.
     """
     parts = []
     for name, df in tables.items():
-        copies = _token_nulled(df).groupBy(*df.columns).count()
+        # The null flags keep (null, x) apart from (x, null).
+        row = [F.col(c).isNull() for c in df.columns] + [F.col(c) for c in df.columns]
+        hashes = [F.xxhash64(F.lit(seed), *row).alias(f"hash_{seed}") for seed in (1, 2)]
+        copies = _token_nulled(df).select(*hashes).groupBy("hash_1", "hash_2").count()
         parts.append(
             copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
             .select(F.lit(name).alias("dataset"), "duplicate_rows")

@@ -93,3 +93,11 @@ def test_approx_distinct_of_an_empty_table_has_a_row_per_column(spark):
     empty = spark.createDataFrame([], "a string, b string")
     got = profile.approx_distinct_profile({"none": empty, "one": spark.createDataFrame([("x", None)], "a string, b string")}).collect()
     assert {tuple(r) for r in got} == {("none", "a", 0), ("none", "b", 0), ("one", "a", 1), ("one", "b", 0)}
+
+
+def test_duplicate_rows_are_grouped_by_narrow_keys(spark):
+    rows = [("x", None), (None, "x"), ("N/A", "x"), ("x" * 500, "y"), ("x" * 500, "y"), ("x" * 500, "y")]
+    result = profile.profile_duplicates({"wide": spark.createDataFrame(rows, "a string, b string")})
+    assert [tuple(r) for r in result.collect()] == [("wide", 3)]
+    keys = [line for line in result._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=[hash_1" in line]
+    assert keys
