@@ -12,10 +12,12 @@ each combination of values. Pairs are formed only where their pattern makes them
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from kpiloom.functions import norm
 #: Where learning starts, and the change of all probabilities below which it ends.
 FIRST_SHARE, FIRST_MATCH, FIRST_CHANCE = 0.1, 0.9, 0.1
 PRECISION = 1e-9
+#: Records whose pairs a task counts together.
+RECORDS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -43,20 +47,46 @@ class MatchModel:
         return duplicate / (duplicate + stranger) if duplicate + stranger else 0.0
 
 
+def agreeing_pairs(records: pd.DataFrame, block: Sequence[str], fields: Sequence[str]) -> list[int]:
+    """For each set of fields, given by its bits: the pairs in a common block that agree on these fields at least."""
+    group = records.groupby(list(block), sort=False).ngroup().to_numpy()
+    values = [pd.factorize(records[f])[0] for f in fields]  # -1 stands for null
+    pairs, alike = [], {}
+    for p in range(1 << len(fields)):
+        rows = np.arange(len(records))
+        if p:
+            k = p.bit_length() - 1
+            rows, group = alike[p ^ (1 << k)]
+            value = values[k][rows]
+            rows, group = rows[value >= 0], (group * (values[k].max() + 1) + value)[value >= 0]
+        _, group, n = np.unique(group, return_inverse=True, return_counts=True)
+        pairs.append(int((n * (n - 1) // 2).sum()))
+        # A record that is alone with its values is in no pair that agrees on more.
+        alike[p] = rows[n[group] > 1], group[n[group] > 1]
+    return pairs
+
+
 def pattern_counts(records: DataFrame, block: Sequence[str], fields: Sequence[str]) -> dict[int, int]:
     """How many pairs of records in a common block agree on exactly the fields whose bits are set.
 
-    Nulls agree with nothing, and a record with a null in `block` is in no block.
+    Nulls agree with nothing, and a record with a null in `block` is in no block. Whole blocks are dealt
+    into parts of about RECORDS_AT_ONCE records, so a task's memory does not grow with the table.
     """
-    known = records.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in block]))
-    alike = known.groupBy(*block, *fields).agg(F.count(F.lit(1)).alias("records"))
-    # One row per block and combination of values of some of the fields; `left_out` has a bit for each other field.
-    some = [[*block, *[f for k, f in enumerate(fields) if p >> k & 1]] for p in range(1 << len(fields))]
-    combined = alike.groupingSets(some, *block, *reversed(fields)).agg(F.grouping_id().alias("left_out"), F.sum("records").alias("n"))
-    filled = reduce(Column.__and__, [F.col(f).isNotNull() | (F.col("left_out").bitwiseAND(1 << k) != 0) for k, f in enumerate(fields)])
-    pairs = F.sum(F.expr("CAST(n AS DECIMAL(19, 0)) * (n - 1) / 2").cast("decimal(38,0)"))
+    kinds = dict(records.dtypes)
+
+    def text(c: str) -> Column:
+        # Adding zero makes -0.0 and 0.0, which are equal, the same text.
+        return (F.col(c) + F.lit(0.0) if kinds[c] in ("float", "double") else F.col(c)).cast("string").alias(c)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if parts := [b for b in batches if len(b)]:
+            yield pd.DataFrame(enumerate(agreeing_pairs(pd.concat(parts, ignore_index=True), block, fields)), columns=["fields", "pairs"])
+
+    known = records.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in block])).select(*[text(c) for c in (*block, *fields)])
+    dealt = known.repartition(known.count() // RECORDS_AT_ONCE + 1, *block)
+    counted = dealt.mapInPandas(run, "fields int, pairs long").groupBy("fields").agg(F.sum(F.col("pairs").cast("decimal(38,0)")).alias("pairs"))
+    at_least = {r["fields"]: int(r["pairs"]) for r in counted.collect()}
     full = (1 << len(fields)) - 1
-    at_least = {full - r["left_out"]: int(r["pairs"]) for r in combined.where(filled & (F.col("n") > 1)).groupBy("left_out").agg(pairs.alias("pairs")).collect()}
     # Pairs that agree on some fields at least, less those that agree on more.
     return {
         p: sum((-1) ** (q ^ p).bit_count() * at_least.get(q, 0) for q in range(full + 1) if q & p == p) for p in range(full + 1)

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from kpiloom.operators import linkage
 from kpiloom.operators.linkage import duplicate_incidents
 
 SCHEMA = "incident_id string, department string, created_date date, severity string, category string, response_hours double, resolved_date date, status string"
@@ -72,3 +73,14 @@ def test_pairs_and_probabilities_equal_plain_comparison(spark, n, copied, seed):
 def test_without_pairs_there_are_no_candidates(spark):
     assert duplicate_incidents(spark.createDataFrame([], SCHEMA)).count() == 0
     assert duplicate_incidents(spark.createDataFrame(_incidents(1, 0, 1), SCHEMA)).count() == 0
+
+
+def test_pairs_are_counted_in_parts_of_whole_blocks(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "RECORDS_AT_ONCE", 10)
+    rows = [(f"{k % 23}", None if k % 7 == 0 else k % 3, [0.0, -0.0, 1.5, None][k % 4]) for k in range(200)]
+    counts = dict.fromkeys(range(4), 0)
+    for a, b in itertools.combinations(rows, 2):
+        if a[0] == b[0]:
+            counts[sum(1 << k for k in (0, 1) if a[k + 1] is not None and a[k + 1] == b[k + 1])] += 1
+    records = spark.createDataFrame(rows, "block string, whole int, number double")
+    assert linkage.pattern_counts(records, ["block"], ["whole", "number"]) == counts
