@@ -2,8 +2,8 @@
 
 A KpiChain holds the DataFrames of one run: raw reads, cleaned facts, the department
 dimension, enriched facts, rule flags and KPIs. Each is built once per chain and only
-planned, never collected. The two department tables are small files, which the optimizer
-broadcasts by their measured size, so joining them to the facts never shuffles fact rows.
+planned, never collected. The two department tables are small and broadcast after a look at their
+size, so joining them to the facts never shuffles fact rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiloom.operators import features, kpi, quality, reports
 from kpiloom.operators.clean import RAW_TABLE, alias_lookup, clean_departments, clean_fact, clean_values
@@ -21,6 +22,8 @@ from kpiloom.sources.raw import read_raw_csv, read_raw_table
 
 DATASETS = ("incidents", "findings", "awareness", "patch")
 RAW_FACTS = tuple(RAW_TABLE[d] for d in DATASETS)
+#: Rows of the department master up to which the dimension is broadcast.
+BROADCAST_ROWS = 100_000
 
 
 READERS = {"parquet": read_raw_table, "csv": read_raw_csv, "csv_lines": partial(read_raw_csv, line_breaks=False)}
@@ -92,7 +95,14 @@ class KpiChain:
 
     @cached_property
     def dim(self) -> DataFrame:
-        return department_dim(self.clean_departments)
+        """The dimension, marked for broadcasting unless the master is large.
+
+        The optimizer takes the join with the aliases for as large as the product of both tables, and would
+        shuffle all facts by department: the largest department, or all missing ones, to one task.
+        """
+        dim = department_dim(self.clean_departments)
+        rows = self.raw("department_master").limit(BROADCAST_ROWS + 1).count()
+        return F.broadcast(dim) if rows <= BROADCAST_ROWS else dim
 
     # facts ------------------------------------------------------------------------
     def clean_values(self, dataset: str) -> DataFrame:
