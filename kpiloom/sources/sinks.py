@@ -1,7 +1,8 @@
 """Writers for published outputs: CSV and Parquet files and catalog tables.
 
 Every writer replaces its output as a whole, so a rerun or a run restarted after a
-failure leaves exactly what one clean run leaves.
+failure leaves exactly what one clean run leaves. Everything is written compressed: the CSV
+files of a run would otherwise take several times the disk of all its tables.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Codec of the Parquet files.
+CODEC = "zstd"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a directory of comma-separated part files with a header.
+    """Overwrite a directory of gzipped comma-separated part files with a header.
 
     Dates are ISO, nulls are empty fields, and values keep their leading and trailing
     whitespace (Spark's CSV writer trims unless told otherwise).
@@ -24,13 +28,14 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("compression", "gzip")
         .csv(path)
     )
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite a Parquet directory, optionally partitioned (e.g. by quarter)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -44,7 +49,7 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: tuple[str,
     it again without a LOCATION_ALREADY_EXISTS failure.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path).option("compression", CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
