@@ -87,7 +87,9 @@ def write_stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) ->
 
 
 def _clean_stage(chain: KpiChain, out: Outputs) -> tuple[dict[str, DataFrame], DataFrame]:
-    clean = {d: write_stage(chain.clean(d), out, f"clean_{d}") for d in DATASETS}
+    # Rows of one department and day side by side make all files that are written from here on smaller.
+    ordered = {d: chain.clean(d).sortWithinPartitions("department", features.QUARTER_SOURCE[d]) for d in DATASETS}
+    clean = {d: write_stage(df, out, f"clean_{d}") for d, df in ordered.items()}
     departments = write_stage(chain.clean_departments, out, "clean_departments")
     return clean, departments
 
