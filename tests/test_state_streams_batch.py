@@ -204,3 +204,12 @@ def test_queries_write_their_tables_and_replace_them(spark, query, table, has_fi
         if has_file:
             lines = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{root}/files/{table}.csv")
             assert lines.count() == len(expected)
+
+
+def test_result_files_are_compressed_and_complete(spark, scratch):
+    out = batch.Outputs(f"{scratch}/quality")
+    counts = batch.data_quality_batch(spark, data_dir("sf0.001"), out)
+    for name in ("clean_incidents", "data_quality_summary"):
+        parts = [f for f in os.listdir(out.file(name)) if f.startswith("part-")]
+        assert parts and all(f.endswith(".csv.gz") for f in parts)
+    assert spark.read.option("header", True).csv(out.file("data_quality_summary")).count() == counts.count() == 18
