@@ -97,7 +97,8 @@ def changes(counted: DataFrame, updates: DataFrame, key: str | None) -> DataFram
         both = counted.withColumn("sign", F.lit(-1)).unionByName(updates.withColumn("sign", F.lit(1)))
         return both.groupBy(*updates.columns).agg(F.min("sign").alias("sign")).where("sign = 1")
     new = latest_versions(updates, key)
-    old = latest_versions(counted.join(new.select(F.col(key).alias("__key")), F.col(key).eqNullSafe(F.col("__key")), "left_semi"), key)
+    # The keys alone are read anew, which spares cleaning and ranking all updates a second time.
+    old = latest_versions(counted.join(updates.select(F.col(key).alias("__key")), F.col(key).eqNullSafe(F.col("__key")), "left_semi"), key)
     both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     # The order of latest_versions; of two equal rows the stored one wins, so that a replay changes nothing.
     rest = [F.col(c).asc_nulls_first() for c in both.columns if c not in (key, "exported_at")]
