@@ -84,6 +84,15 @@ def test_dimension_joins_are_broadcast(spark, base):
     assert "SortMergeJoin" not in plan
 
 
+def test_only_a_small_dimension_is_marked_for_broadcasting(spark, base, monkeypatch):
+    def plan():
+        return KpiChain(spark, base).dim._jdf.queryExecution().logical().toString()
+
+    assert "broadcast" in plan()
+    monkeypatch.setattr("kpiloom.plans.chain.BROADCAST_ROWS", 3)
+    assert "broadcast" not in plan()
+
+
 def test_quality_summary_scans_each_fact_once(spark, base):
     df = KpiChain(spark, base).quality_summary
     text = _plan(df)
