@@ -35,7 +35,7 @@ PARTS = 509
 SHALLOW_BITS = 8 * (CONTEXT_BYTES + 1 - PART_BYTES)
 #: Chunks whose blocks of one part are held together, and transitions that are weighed together.
 CHUNKS_AT_ONCE = 1024
-ROWS_AT_ONCE = 1 << 18
+ROWS_AT_ONCE = 1 << 16
 BLOCK = "part long, keys binary, counts binary"
 MODEL = "part long, keys binary, log10p binary"
 #: Added to each word's count in the base score.
@@ -101,35 +101,51 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(size, len(packed) // size)[::-1].T.copy().view(kind).ravel()
 
 
+def _starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts; takes one byte a number besides the result."""
+    new = np.ones(len(numbers), dtype=bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
 def blocks_by_part(key: np.ndarray, n: np.ndarray) -> pd.DataFrame:
     """Deals sorted transitions by their nearest PART_BYTES bytes into rows of part, keys and counts."""
     part = ((key >> SHALLOW_BITS) % PARTS).astype(np.uint16)
     order = np.argsort(part, kind="stable")
-    first = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
+    part = part[order]
+    first = _starts(part)
     ends = [*first[1:], len(key)]
     key, n = key[order], n[order]
     return pd.DataFrame({
-        "part": part[order][first].astype(np.int64),
+        "part": part[first].astype(np.int64),
         "keys": [pack(key[i:j]) for i, j in zip(first, ends, strict=True)],
         "counts": [pack(n[i:j]) for i, j in zip(first, ends, strict=True)],
     })
 
 
-def count_transitions(chunks: DataFrame) -> DataFrame:
-    """How often each byte follows each context in a chunk's training texts: chunk, part, keys, counts."""
+def _count_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+    """How often each byte follows each context in the training texts of one chunk: part, keys, counts, chunk.
+
+    All transitions are held once and changed in place: copies of them would be most of a task's memory.
+    """
+    texts, held = list(chunk["text"]), chunk["held_out"].to_numpy(dtype=np.int64)
+    key, size = np.empty(sum(len(t or b"") + 1 for t in texts), dtype=np.int64), 0
+    for k in range(0, len(texts), TEXTS_AT_ONCE):
+        some, owner = _transitions(texts[k : k + TEXTS_AT_ONCE])
+        key[size : size + len(some)] = some << 1 | held[k + owner]
+        size += len(some)
+    key = key[:size]
+    key.sort()
+    trained = (key & 1).astype(np.uint8) ^ 1
+    key >>= 1
+    first = _starts(key)
+    key = key[first]
+    return blocks_by_part(key, np.add.reduceat(trained, first, dtype=np.int64)).assign(chunk=chunk["chunk"].iloc[0])
 
-    def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        texts, held, found = list(chunk["text"]), chunk["held_out"].to_numpy(dtype=np.int64), []
-        for k in range(0, len(texts), TEXTS_AT_ONCE):
-            key, owner = _transitions(texts[k : k + TEXTS_AT_ONCE])
-            found.append(key << 1 | held[k + owner])
-        key = np.concatenate(found)
-        found.clear()
-        key.sort()
-        first = np.flatnonzero(np.diff(key >> 1, prepend=-1))
-        return blocks_by_part(key[first] >> 1, np.add.reduceat(1 - (key & 1), first)).assign(chunk=chunk["chunk"].iloc[0])
 
-    return chunks.groupBy("chunk").applyInPandas(run, f"{BLOCK}, chunk long")
+def count_transitions(chunks: DataFrame) -> DataFrame:
+    """How often each byte follows each context in a chunk's training texts: chunk, part, keys, counts."""
+    return chunks.groupBy("chunk").applyInPandas(_count_chunk, f"{BLOCK}, chunk long")
 
 
 def merge_blocks(blocks: DataFrame, n_chunks: int) -> DataFrame:
@@ -306,7 +322,7 @@ def add_scores(chunks: DataFrame, known: DataFrame) -> DataFrame:
     def run(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys, values = (np.concatenate([unpack(b, kind) for b in known[c]]) for c, kind in (("keys", np.uint64), ("log10p", np.float32)))
         order = np.argsort(keys, kind="stable")
-        keys, values = keys[order], values[order].astype(float)
+        keys, values = keys[order], values[order]
         texts, scores = list(chunk["text"]), []
         for k in range(0, len(texts), TEXTS_AT_ONCE):
             key, owner = _transitions(texts[k : k + TEXTS_AT_ONCE])

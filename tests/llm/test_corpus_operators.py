@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -212,6 +213,20 @@ def test_scores_equal_the_recursive_definition(spark, monkeypatch):
     assert {r["doc_id"]: round(r["score"], 3) for r in rows} == {i: round(s, 3) for i, s in expected.items()}
 
 
+def test_counting_transitions_holds_them_about_twice():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinsh", k=5)) for _ in range(100)]
+    texts = [" ".join(rng.choices(words, k=100)).encode() for _ in range(6000)]
+    chunk = pd.DataFrame({"chunk": 0, "text": texts, "held_out": False})
+    tracemalloc.start()
+    blocks = context_tree._count_chunk(chunk)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    n = sum(len(t) + 1 for t in texts)
+    assert sum(context_tree.unpack(c, np.int64).sum() for c in blocks["counts"]) == n
+    assert peak < 20 * n  # eight bytes each
+
+
 def test_word_order_counts_in_scores(spark):
     # Phrases made up for this test; the last two documents are held out.
     held = spark.range(2000).where(context_tree.held_out(F.col("id"))).limit(2).collect()
