@@ -484,8 +484,13 @@ def management_reports_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def published_table_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ad-hoc SQL over the published tables: exposure per region and quarter."""
-    return batch.published_table_sql(spark, base_dir, _outputs(spark, "published", base_dir))
+    """Ad-hoc SQL over the published tables: exposure per region and quarter.
+
+    The tables are published anew from the exports as they are now, without the CSV files that SQL never reads.
+    """
+    out = batch.Outputs(job_root(spark, "sql_tables", base_dir), csv_exports=False)
+    batch.security_kpi_batch(spark, base_dir, out)
+    return batch.published_table_sql(spark, base_dir, out)
 
 
 def _state_query(dataset: str, key: str):

@@ -16,6 +16,7 @@ from kpiloom.plans.locations import job_root
 from kpiloom.sources.raw import RAW_SCHEMAS
 from kpiloom.streaming import streams
 from tests.conftest import data_dir
+from tests.exports import MASTER, write_exports
 
 
 def _sorted(rows):
@@ -129,6 +130,16 @@ def test_published_folders_stay_apart(spark, scratch):
     assert not spark.catalog.listTables(pattern="kpi_summary")[0].isTemporary
 
 
+def test_sql_reads_tables_of_the_current_exports(spark, scratch):
+    def regions():
+        return {r["region"] for r in q.published_table_sql(spark, scratch).collect()}
+
+    write_exports(spark, scratch)
+    assert "EMEA" in regions()
+    write_exports(spark, scratch, {"department_master": [(k, name, unit, "LATAM") for k, name, unit, _ in MASTER]})
+    assert regions() == {"LATAM", None}
+
+
 @pytest.mark.parametrize("job", ["incident_quality_stream", "findings_kpi_stream"])
 def test_streams_equal_batch(spark, scratch, job):
     base = data_dir("sf0.001")
