@@ -39,24 +39,24 @@ def best_cuts(values: np.ndarray, shortest: int = LEAST_WEEKS, penalty: float =
     centred = values - values.mean()
     sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred**2))
     close = 1e-12 * squares[-1]
-    best: dict[int, tuple[float, int, list[int]]] = {0: (-price, -1, [])}
+    # For each end: the least total up to it, and the cuts that give it, as their number and places.
+    least, ways = np.full(n + 1, np.inf), {0: (-1, [])}
+    least[0] = -price
     for end in range(shortest, n + 1):
-        for start, (before, cuts, places) in list(best.items()):
-            if end - start < shortest:
-                continue
-            spread = squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
-            new = (before + price + spread, cuts + 1, [*places, start] if start else places)
-            old = best.get(end)
-            if old is None or new[0] < old[0] - close or (new[0] <= old[0] + close and new[1:] < old[1:]):
-                best[end] = new
-    return best[n][2]
+        starts = np.arange(end - shortest + 1)
+        spread = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        totals = least[starts] + price + spread
+        equal = np.flatnonzero(totals <= totals.min() + close).tolist()
+        *ways[end], start = min((ways[k][0] + 1, [*ways[k][1], k] if k else [], k) for k in equal)
+        least[end] = totals[start]
+    return ways[n][1]
 
 
 def _shifts(series: pd.DataFrame) -> pd.DataFrame:
-    series = series.sort_values("week")
+    series = series.dropna(subset="week").sort_values("week")
     values = series["value"].to_numpy()
     cuts = best_cuts(values)
-    means = [part.mean() for part in np.split(values, cuts)]
+    means = [part.mean() for part in np.split(values, cuts) if len(part)]
     out = series.iloc[cuts][["department", "business_unit", "kpi", "week"]].rename(columns={"week": "week_start"})
     return out.assign(mean_before=means[:-1], mean_after=means[1:])
 
@@ -66,11 +66,12 @@ def kpi_change_points(facts: dict[str, DataFrame]) -> DataFrame:
 
     `facts` are the enriched facts by name. Weeks run from Monday; those without a value are skipped.
     Spark averages the rows to one value per week first, so a series has at most as many rows as weeks.
+    Missing values and dates are dropped after that: a filter on the rows would parse each of them again.
     """
     weekly = [
-        facts[fact].where(F.col(day).isNotNull() & F.col(value).isNotNull())
-        .groupBy("department", "business_unit", F.trunc(day, "week").alias("week"))
+        facts[fact].groupBy("department", "business_unit", F.trunc(day, "week").alias("week"))
         .agg(F.avg(value).alias("value"))
+        .where(F.col("value").isNotNull())
         .withColumn("kpi", F.lit(kpi))
         for kpi, (fact, day, value) in FIGURES.items()
     ]

@@ -71,6 +71,11 @@ def test_series_without_shifts_have_no_cuts():
     assert best_cuts(np.array([0.0, 0.1] * 5 + [5.0, 5.1] * 5)) == [10]
 
 
+def test_weekly_figures_parse_each_row_once(spark):
+    plan = q.kpi_change_points(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
 def test_profiles_merge_in_any_order(spark, scratch):
     base = data_dir("odd")
     chain = KpiChain(spark, base)
