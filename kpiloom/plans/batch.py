@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kpiloom.operators import features, kpi, quality, reports
 from kpiloom.operators.departments import assert_many_to_one, department_dim
 from kpiloom.plans.chain import DATASETS, KpiChain
+from kpiloom.sources.raw import small_scans
 from kpiloom.sources.sinks import publish_table, table_query, write_csv, write_parquet
 
 # Catalog names of the published enriched facts.
@@ -80,7 +81,8 @@ def publish(df: DataFrame, out: Outputs, name: str, as_file: bool = False) -> Da
 
 def write_stage(df: DataFrame, out: Outputs, name: str, as_file: bool = True) -> DataFrame:
     """Write an intermediate dataset (and its CSV export) and return a reader of it."""
-    write_parquet(df, out.data(name))
+    with small_scans(df.sparkSession):
+        write_parquet(df, out.data(name))
     if as_file and out.csv_exports:
         write_csv(df.sparkSession.read.parquet(out.data(name)).drop(*out.not_in_files), out.file(name))
     return df.sparkSession.read.parquet(out.data(name))

@@ -6,6 +6,10 @@ column types never depend on the data in a given export.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -38,6 +42,35 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "department_aliases": _text_schema("alias_name", "canonical_name", exported_at=False),
 }
 
+#: Most bytes of compressed exports that one task reads within `small_scans`: about two million rows.
+SCAN_BYTES = 32 << 20
+SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Let every task that starts in this block read at most SCAN_BYTES, or less if the session says so.
+
+    Deduplication keeps the distinct rows of a task in memory, where they take over ten times the room of
+    the compressed files. Spark's usual 128 MB of files would overflow it and be spilled to disk.
+    """
+    before = spark.conf.get(SCAN_SETTING, None)
+    if before is None or _bytes(before) > SCAN_BYTES:
+        spark.conf.set(SCAN_SETTING, str(SCAN_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SCAN_SETTING)
+        else:
+            spark.conf.set(SCAN_SETTING, before)
+
+
+def _bytes(size: str) -> int:
+    """The bytes of a size as Spark settings give it: '16m', '128MB' or a plain number."""
+    number, unit = re.fullmatch(r"(\d+)([bkmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
 
 def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw export stored as Parquet, its columns found by their normalised headers.

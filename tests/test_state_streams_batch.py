@@ -13,7 +13,7 @@ from kpiloom.plans import batch
 from kpiloom.plans import queries as q
 from kpiloom.plans.chain import KpiChain
 from kpiloom.plans.locations import job_root
-from kpiloom.sources.raw import RAW_SCHEMAS
+from kpiloom.sources.raw import RAW_SCHEMAS, SCAN_SETTING
 from kpiloom.streaming import streams
 from tests.conftest import data_dir
 from tests.exports import MASTER, write_exports
@@ -224,3 +224,24 @@ def test_result_files_are_compressed_and_complete(spark, scratch):
         parts = [f for f in os.listdir(out.file(name)) if f.startswith("part-")]
         assert parts and all(f.endswith(".csv.gz") for f in parts)
     assert spark.read.option("header", True).csv(out.file("data_quality_summary")).count() == counts.count() == 18
+
+
+@pytest.mark.parametrize(("setting", "tasks"), [(None, 2), ("128MB", 2), ("1k", 4)])
+def test_cleaned_stage_reads_exports_in_small_parts(spark, scratch, monkeypatch, setting, tasks):
+    """Four files that fit into one usual read are shared by tasks that hold half of them each."""
+    for _ in range(4):
+        spark.range(1000).coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+    files = [os.path.getsize(f"{scratch}/raw/{f}") for f in os.listdir(f"{scratch}/raw") if f.endswith(".parquet")]
+    monkeypatch.setattr("kpiloom.sources.raw.SCAN_BYTES", 2 * max(files) + 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if setting:
+        session.conf.set(SCAN_SETTING, setting)
+    before = session.conf.get(SCAN_SETTING)
+    read = session.read.parquet(f"{scratch}/raw").select("id", F.spark_partition_id().alias("task"))
+    written = batch.write_stage(read, batch.Outputs(scratch), "numbers", as_file=False)
+    assert written.count() == 4000
+    assert written.select("task").distinct().count() >= tasks
+    assert read.select("task").distinct().count() == (1 if setting != "1k" else written.select("task").distinct().count())
+    assert session.conf.get(SCAN_SETTING) == before
