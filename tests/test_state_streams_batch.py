@@ -244,4 +244,6 @@ def test_cleaned_stage_reads_exports_in_small_parts(spark, scratch, monkeypatch,
     assert written.count() == 4000
     assert written.select("task").distinct().count() >= tasks
     assert read.select("task").distinct().count() == (1 if setting != "1k" else written.select("task").distinct().count())
+    published = batch.publish(read, batch.Outputs(scratch), "published_numbers")
+    assert published.select("task").distinct().count() >= tasks
     assert session.conf.get(SCAN_SETTING) == before
